@@ -98,7 +98,8 @@ def clean_leads(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- learning
 
-def typed_learning(raw: DataFrame) -> DataFrame:
+def typed_learning(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned learning columns; ``extra`` raw columns are carried through unchanged."""
     return raw.select(
         trim_spaces("student_code").alias("student_code"),
         parse_strict_timestamp("event_time", EVENT_SLASH_FORMAT).alias("event_time"),
@@ -107,6 +108,7 @@ def typed_learning(raw: DataFrame) -> DataFrame:
         F.col("chapter"),
         parse_duration_minutes("duration_minutes").alias("duration_minutes"),
         F.col("platform"),
+        *extra,
     )
 
 
@@ -118,8 +120,8 @@ def learning_keep_condition() -> Column:
     )
 
 
-def clean_learning(raw: DataFrame) -> DataFrame:
-    return typed_learning(raw).where(learning_keep_condition())
+def clean_learning(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return typed_learning(raw, extra).where(learning_keep_condition())
 
 
 # ---------------------------------------------------------------- sales
@@ -139,7 +141,8 @@ def zero_trial_amount(amount: Column, product_type: Column) -> Column:
     return F.when(product_type == F.lit(TRIAL_TYPE), F.lit(0).cast("decimal(12,2)")).otherwise(amount)
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
+def typed_sales(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned sales columns; ``extra`` raw columns are carried through unchanged."""
     return raw.select(
         trim_spaces("student_code").alias("student_code"),
         trim_spaces("order_id").alias("order_id"),
@@ -148,14 +151,16 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         F.col("product_type"),
         zero_trial_amount(parse_amount("amount"), F.col("product_type")).alias("amount"),
         F.lit(SUCCESS_LABEL).alias("payment_status"),
+        *extra,
     )
 
 
-def clean_sales(raw: DataFrame, case_insensitive_status: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, case_insensitive_status: bool = False,
+                extra: tuple[str, ...] = ()) -> DataFrame:
     kept = raw.where(
         sales_keys_valid(raw) & successful_payment(F.col("payment_status"), case_insensitive_status)
     )
-    return typed_sales(kept)
+    return typed_sales(kept, extra)
 
 
 # ---------------------------------------------------------------- queries
