@@ -160,3 +160,30 @@ def revenue_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each student's paid, non-trial orders: count, revenue, first and last purchase."""
     _, _, sales = silver_tables(spark, raw_root)
     return rollups.revenue_rollup(rollups.paid_orders(sales))
+
+
+def trimmed_quiz_submit_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Quiz submissions per student where the raw event name is first stripped of
+    outer white space, so ' quiz submit' and a trailing tab also count."""
+    from edusignal.functions import normalize_event_name
+    from edusignal.plans.silver import clean_learning
+    from edusignal.sources.raw import read_raw
+
+    use_utc(spark)
+    raw = read_raw(spark, raw_root, "learning").withColumn("_raw_event_name", F.col("event_name"))
+    learning = clean_learning(raw, extra=("_raw_event_name",))
+    return rollups.quiz_submit_counts(learning, normalize_event_name("_raw_event_name", trim_first=True))
+
+
+def deduplicated_revenue_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Revenue rollup counting each order id once: its row with the latest order
+    date (NULL last), ties broken by amount and then the other columns."""
+    from edusignal.operators.ordering import first_per_key, tie_break_order
+
+    _, _, sales = silver_tables(spark, raw_root)
+    paid = rollups.paid_orders(sales)
+    order = tie_break_order(
+        [F.col("order_date").desc_nulls_last()],
+        ["amount", "student_code", "product_name", "product_type", "payment_status"],
+    )
+    return rollups.revenue_rollup(first_per_key(paid, "order_id", order))

@@ -23,7 +23,6 @@ from edusignal.plans.silver import (
 from edusignal.session import use_utc
 from edusignal.sources.raw import read_raw
 
-ONE = F.lit(1)
 
 
 def _gold(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -41,7 +40,7 @@ def channel_conversion(spark: SparkSession, raw_root: str) -> DataFrame:
     """Leads, active learners, payers, revenue and conversion rate per channel."""
     gold = _gold(spark, raw_root)
     return gold.groupBy("source_channel").agg(
-        F.count(ONE).alias("leads"),
+        F.count(F.lit(1)).alias("leads"),
         F.count_if(F.col("total_learning_events") > 0).alias("active_leads"),
         F.count_if("is_paying_student").alias("paying_leads"),
         F.sum("total_revenue").alias("total_revenue"),
@@ -52,7 +51,7 @@ def school_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Leads, payers, at-risk leads, revenue and mean priority per school."""
     gold = _gold(spark, raw_root)
     return gold.groupBy("school_name").agg(
-        F.count(ONE).alias("leads"),
+        F.count(F.lit(1)).alias("leads"),
         F.count_if("is_paying_student").alias("paying_leads"),
         F.count_if("risk_flag").alias("at_risk_leads"),
         F.sum("total_revenue").alias("total_revenue"),
@@ -64,7 +63,7 @@ def segment_band_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Students, payers, at-risk students, revenue and mean score per segment and band."""
     gold = _gold(spark, raw_root)
     return gold.groupBy("engagement_segment", "lead_priority_band").agg(
-        F.count(ONE).alias("students"),
+        F.count(F.lit(1)).alias("students"),
         F.count_if("is_paying_student").alias("paying_students"),
         F.count_if("risk_flag").alias("at_risk_students"),
         F.sum("total_revenue").alias("total_revenue"),
@@ -115,10 +114,10 @@ def daily_active_students(spark: SparkSession, raw_root: str) -> DataFrame:
     """
     learning = _learning(spark, raw_root)
     per_student = learning.groupBy(F.to_date("event_time").alias("activity_date"), "student_code").agg(
-        F.count(ONE).alias("events"), F.sum(F.col("duration_minutes").cast("bigint")).alias("minutes")
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("duration_minutes").cast("bigint")).alias("minutes")
     )
     return per_student.groupBy("activity_date").agg(
-        F.count(ONE).alias("active_students"),
+        F.count(F.lit(1)).alias("active_students"),
         F.sum("events").cast("bigint").alias("events"),
         F.sum("minutes").cast("bigint").alias("minutes"),
     )
@@ -152,11 +151,11 @@ def subject_engagement(spark: SparkSession, raw_root: str) -> DataFrame:
     """Events, distinct students, total and mean minutes per subject."""
     learning = _learning(spark, raw_root)
     per_student = learning.groupBy("subject", "student_code").agg(
-        F.count(ONE).alias("events"), F.sum(F.col("duration_minutes").cast("bigint")).alias("minutes")
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("duration_minutes").cast("bigint")).alias("minutes")
     )
     return per_student.groupBy("subject").agg(
         F.sum("events").cast("bigint").alias("events"),
-        F.count(ONE).alias("students"),
+        F.count(F.lit(1)).alias("students"),
         F.sum("minutes").cast("bigint").alias("total_minutes"),
     ).withColumn("avg_minutes", F.col("total_minutes") / F.col("events"))
 
@@ -165,7 +164,7 @@ def platform_monthly_mix(spark: SparkSession, raw_root: str) -> DataFrame:
     """Events and share of the month's events per platform and month."""
     learning = _learning(spark, raw_root)
     counts = learning.groupBy(F.trunc("event_time", "month").alias("month"), "platform").agg(
-        F.count(ONE).alias("events")
+        F.count(F.lit(1)).alias("events")
     )
     month_total = F.sum("events").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("events") / month_total)
@@ -177,9 +176,9 @@ def hourly_activity_heatmap(spark: SparkSession, raw_root: str) -> DataFrame:
     dow = ((F.dayofweek("event_time") + 5) % 7 + 1).cast("int")
     per_student = learning.groupBy(
         dow.alias("day_of_week"), F.hour("event_time").cast("int").alias("hour_of_day"), "student_code"
-    ).agg(F.count(ONE).alias("events"))
+    ).agg(F.count(F.lit(1)).alias("events"))
     return per_student.groupBy("day_of_week", "hour_of_day").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(ONE).alias("students")
+        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("students")
     )
 
 
@@ -189,7 +188,7 @@ def weekly_lead_cohort_activity(spark: SparkSession, raw_root: str) -> DataFrame
     use_utc(spark)
     leads = clean_leads(read_raw(spark, raw_root, "leads")).where(F.col("lead_created_at").isNotNull())
     cohorts = leads.select("student_code", F.date_trunc("week", "lead_created_at").cast("date").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(ONE).alias("cohort_size"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     days = active_dates(_learning(spark, raw_root)).select("student_code", "activity_date")
     weeks = cohorts.join(days, "student_code").select(
         "cohort_week", "student_code",
@@ -217,9 +216,9 @@ def heavy_activity_accounts(spark: SparkSession, raw_root: str, threshold: float
     leads, learning, _ = silver_tables(spark, raw_root)
     per_day = active_dates(learning)
     per_student = per_day.groupBy("student_code").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(ONE).alias("active_days")
+        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("active_days")
     )
-    total = learning.select(F.count(ONE)).scalar()
+    total = learning.select(F.count(F.lit(1))).scalar()
     heavy = per_student.where(F.col("events") >= F.lit(threshold) * total).withColumn(
         "share", F.col("events") / total
     )
@@ -237,12 +236,12 @@ def monthly_revenue_by_product_type(spark: SparkSession, raw_root: str) -> DataF
     use_utc(spark)
     sales = clean_sales(read_raw(spark, raw_root, "sales"))
     per_buyer = sales.groupBy(F.trunc("order_date", "month").alias("month"), "product_type", "student_code").agg(
-        F.count(ONE).alias("orders"), F.sum("amount").alias("revenue")
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
     )
     return per_buyer.groupBy("month", "product_type").agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-        F.count(ONE).alias("buyers"),
+        F.count(F.lit(1)).alias("buyers"),
     )
 
 
@@ -255,7 +254,7 @@ def daily_revenue_running_total(spark: SparkSession, raw_root: str) -> DataFrame
     use_utc(spark)
     paid = rollups.paid_orders(clean_sales(read_raw(spark, raw_root, "sales")))
     daily = paid.where(F.col("order_date").isNotNull()).groupBy(F.to_date("order_date").alias("order_day")).agg(
-        F.count(ONE).alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(22,2)")).alias("revenue"),
     )
     running = F.sum("revenue").over(Window.orderBy("order_day").rowsBetween(Window.unboundedPreceding, 0))
@@ -271,7 +270,7 @@ def first_touch_channel_revenue(spark: SparkSession, raw_root: str) -> DataFrame
     )
     gold = _gold(spark, raw_root).select("student_code", "total_paid_orders", "total_revenue")
     return first.join(gold, "student_code", "left").groupBy("first_channel").agg(
-        F.count(ONE).alias("students"),
+        F.count(F.lit(1)).alias("students"),
         F.count_if(F.col("total_paid_orders") > 0).alias("paying_students"),
         F.coalesce(F.sum("total_revenue"), F.lit(0).cast("decimal(32,2)")).cast("decimal(32,2)").alias("revenue"),
     )
@@ -312,7 +311,7 @@ def shared_phone_student_groups(spark: SparkSession, raw_root: str) -> DataFrame
         is_valid_student_code("student_code") & F.col("phone").isNotNull()
     )
     components = connected_components(links, "student_code", "phone")
-    sizes = components.groupBy("component").agg(F.count(ONE).alias("group_size"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").where(F.col("group_size") >= 2).select(
         "student_code", F.col("component").alias("group_id"), "group_size"
     )
