@@ -110,6 +110,8 @@ TRAILING_ACTIVITY_COUNTS_SQL = GOLD_CTES_SQL + "SELECT * FROM trailing_activity"
 QUIZ_SUBMIT_COUNTS_SQL = GOLD_CTES_SQL + "SELECT * FROM quiz_counts"
 ENGAGEMENT_ROLLUP_SQL = GOLD_CTES_SQL + "SELECT * FROM engagement"
 REVENUE_ROLLUP_SQL = GOLD_CTES_SQL + "SELECT * FROM revenue"
+ENGAGEMENT_TOTALS_SQL = GOLD_CTES_SQL + """
+SELECT student_code, total_learning_events, total_learning_minutes, quiz_submit_events FROM engagement"""
 TRIMMED_QUIZ_SUBMIT_COUNTS_SQL = SILVER_CTES_SQL + """
 SELECT trim(student_code, ' ') AS student_code,
        count(*) FILTER (WHERE regexp_replace(lower(regexp_replace(raw_event_name, '^\\s+|\\s+$', '', 'g')),
