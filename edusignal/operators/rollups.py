@@ -49,11 +49,20 @@ def lifetime_metrics() -> list[Column]:
     ]
 
 
-def trailing_metrics(anchor: Column) -> list[Column]:
+def with_window_flags(learning: DataFrame, anchor: Column) -> DataFrame:
+    """Flag each event's trailing windows in a projection, so the anchor is never an
+    aggregate argument (allowed even when the input plan is nondeterministic)."""
     t = F.col("event_time")
+    return learning.withColumns({
+        "_in_7d": in_trailing_window(t, anchor, WINDOW_7D_HOURS),
+        "_in_30d": in_trailing_window(t, anchor, WINDOW_30D_HOURS),
+    })
+
+
+def trailing_metrics() -> list[Column]:
     return [
-        F.count_if(in_trailing_window(t, anchor, WINDOW_7D_HOURS)).alias("events_last_7d"),
-        F.count_if(in_trailing_window(t, anchor, WINDOW_30D_HOURS)).alias("events_last_30d"),
+        F.count_if(F.col("_in_7d")).alias("events_last_7d"),
+        F.count_if(F.col("_in_30d")).alias("events_last_30d"),
     ]
 
 
@@ -67,7 +76,8 @@ def lifetime_activity(learning: DataFrame) -> DataFrame:
 
 
 def trailing_activity_counts(learning: DataFrame, anchor: Column | str | None = None) -> DataFrame:
-    return learning.groupBy(KEY).agg(*trailing_metrics(as_anchor(anchor, learning)))
+    flagged = with_window_flags(learning, as_anchor(anchor, learning))
+    return flagged.groupBy(KEY).agg(*trailing_metrics())
 
 
 def quiz_submit_counts(learning: DataFrame, event_name: Column | None = None) -> DataFrame:
@@ -76,8 +86,8 @@ def quiz_submit_counts(learning: DataFrame, event_name: Column | None = None) ->
 
 def engagement_rollup(learning: DataFrame, anchor: Column | str | None = None) -> DataFrame:
     """Lifetime, trailing and quiz metrics per student in one aggregate."""
-    a = as_anchor(anchor, learning)
-    return learning.groupBy(KEY).agg(*lifetime_metrics(), *trailing_metrics(a), quiz_metric())
+    flagged = with_window_flags(learning, as_anchor(anchor, learning))
+    return flagged.groupBy(KEY).agg(*lifetime_metrics(), *trailing_metrics(), quiz_metric())
 
 
 def paid_orders(sales: DataFrame, excluded_type: str = "trial_course") -> DataFrame:

@@ -103,13 +103,10 @@ def apply_batch(spark: SparkSession, root: str, raw_leads: DataFrame, raw_learni
 
 
 def publish_gold(spark: SparkSession, st: Student360State, anchor: Column) -> int:
-    recent = read_published(spark, st.recent)
-    t = F.col("event_time")
+    recent = rollups.with_window_flags(read_published(spark, st.recent), anchor)
     trailing = recent.groupBy("student_code").agg(
-        F.sum(F.when(rollups.in_trailing_window(t, anchor, rollups.WINDOW_7D_HOURS), F.col("n")).otherwise(0))
-        .cast("bigint").alias("events_last_7d"),
-        F.sum(F.when(rollups.in_trailing_window(t, anchor, rollups.WINDOW_30D_HOURS), F.col("n")).otherwise(0))
-        .cast("bigint").alias("events_last_30d"),
+        F.sum(F.when(F.col("_in_7d"), F.col("n")).otherwise(0)).cast("bigint").alias("events_last_7d"),
+        F.sum(F.when(F.col("_in_30d"), F.col("n")).otherwise(0)).cast("bigint").alias("events_last_30d"),
     )
     engagement = read_published(spark, st.lifetime).join(trailing, "student_code", "left").select(
         "student_code", *ENGAGEMENT_COLUMNS
