@@ -27,6 +27,33 @@ def _strip_white(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+_REGEX_SPECIAL = set(".^$*+?()[]{}|\\")
+
+
+def format_shape(fmt: str) -> str:
+    """Regex of the text shape a strict pattern accepts: each run of pattern letters
+    becomes that many ASCII digits, other characters stand for themselves."""
+    out, i = [], 0
+    while i < len(fmt):
+        j = i
+        while j < len(fmt) and fmt[j] == fmt[i]:
+            j += 1
+        run = fmt[i:j]
+        out.append(f"[0-9]{{{len(run)}}}" if run[0].isalpha() else "".join(
+            f"\\{ch}" if ch in _REGEX_SPECIAL else ch for ch in run))
+        i = j
+    return "^" + "".join(out) + r"\z"
+
+
+def strict_format(text: Column, fmt: str) -> Column:
+    """``text`` read with ``fmt`` when it has the pattern's exact shape, else NULL.
+
+    The shape check is a cheap filter in front of the parser: text of another shape
+    can never parse, and skipping it avoids the parser's costly failure path.
+    """
+    return F.when(text.rlike(format_shape(fmt)), F.try_to_timestamp(text, F.lit(fmt)))
+
+
 def parse_strict_timestamp(c: ColumnOrName, slash_format: str = LEAD_SLASH_FORMAT) -> Column:
     """Space-trimmed text read as ``yyyy-MM-dd HH:mm:ss``, else ``slash_format``.
 
@@ -34,10 +61,7 @@ def parse_strict_timestamp(c: ColumnOrName, slash_format: str = LEAD_SLASH_FORMA
     forms, date-only text, fractions and impossible dates give NULL.
     """
     text = F.trim(as_col(c))
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit(STANDARD_FORMAT)),
-        F.try_to_timestamp(text, F.lit(slash_format)),
-    )
+    return F.coalesce(strict_format(text, STANDARD_FORMAT), strict_format(text, slash_format))
 
 
 def canonical_timestamp_text(c: ColumnOrName, slash_format: str = LEAD_SLASH_FORMAT) -> Column:
@@ -55,10 +79,20 @@ def parse_lenient_timestamp(c: ColumnOrName) -> Column:
     return as_col(c).try_cast("timestamp")
 
 
+_SHORT_INTEGER_TEXT = r"^[0-9]{1,9}\z"
+
+
 def parse_duration_minutes(c: ColumnOrName) -> Column:
     """Decimal text (exponent allowed) truncated toward zero to an int; NULL if the
-    text is not a number or falls outside the int range."""
-    return as_col(c).try_cast("decimal(38,18)").try_cast("int")
+    text is not a number or falls outside the int range.
+
+    Plain digit strings of up to nine digits (the common case) take a direct integer
+    cast; everything else goes through a decimal, which truncates toward zero.
+    """
+    col = as_col(c)
+    return F.when(col.rlike(_SHORT_INTEGER_TEXT), col.try_cast("int")).otherwise(
+        col.try_cast("decimal(38,18)").try_cast("int")
+    )
 
 
 def parse_amount(c: ColumnOrName) -> Column:
