@@ -21,6 +21,8 @@ from edusignal.plans import (
     reports_sql,
     silver,
     silver_sql,
+    steps,
+    steps_sql,
 )
 
 CASES = {
@@ -100,6 +102,19 @@ CASES = {
     "learning_silver_refresh": (refresh.learning_silver_refresh, silver_sql.LEARNING_SILVER_SQL),
     "sales_silver_refresh": (refresh.sales_silver_refresh, silver_sql.SALES_SILVER_SQL),
     "student_360_gold_refresh": (refresh.student_360_gold_refresh, gold_sql.STUDENT_360_SQL),
+    "trim_keys": (steps.trim_keys, steps_sql.TRIM_KEYS_SQL),
+    "parse_timestamps": (steps.parse_timestamps, steps_sql.PARSE_TIMESTAMPS_SQL),
+    "required_value_filter": (steps.required_value_filter, steps_sql.REQUIRED_VALUE_FILTER_SQL),
+    "non_negative_filter": (steps.non_negative_filter, steps_sql.NON_NEGATIVE_FILTER_SQL),
+    "join_engagement": (steps.join_engagement, steps_sql.JOIN_ENGAGEMENT_SQL),
+    "join_revenue": (steps.join_revenue, steps_sql.JOIN_REVENUE_SQL),
+    "fill_missing_metrics": (steps.fill_missing_metrics, steps_sql.FILL_MISSING_METRICS_SQL),
+    "engagement_segment": (steps.engagement_segment, steps_sql.ENGAGEMENT_SEGMENT_SQL),
+    "paying_flag": (steps.paying_flag, steps_sql.PAYING_FLAG_SQL),
+    "lead_age": (steps.lead_age, steps_sql.LEAD_AGE_SQL),
+    "risk_flag": (steps.risk_flag, steps_sql.RISK_FLAG_SQL),
+    "priority_score": (steps.priority_score, steps_sql.PRIORITY_SCORE_SQL),
+    "priority_band": (steps.priority_band, steps_sql.PRIORITY_BAND_SQL),
 }
 
 # Spark type -> DuckDB type name, for schema comparison.
