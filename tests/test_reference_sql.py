@@ -12,6 +12,8 @@ import pytest
 from edusignal.plans import (
     gold,
     gold_sql,
+    insights,
+    insights_sql,
     mappings,
     mappings_sql,
     quality,
@@ -115,6 +117,9 @@ CASES = {
     "risk_flag": (steps.risk_flag, steps_sql.RISK_FLAG_SQL),
     "priority_score": (steps.priority_score, steps_sql.PRIORITY_SCORE_SQL),
     "priority_band": (steps.priority_band, steps_sql.PRIORITY_BAND_SQL),
+    "lead_source_data_quality": (insights.lead_source_data_quality, insights_sql.LEAD_SOURCE_DATA_QUALITY_SQL),
+    "repeat_purchase_rate": (insights.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
+    "weekly_session_summary": (insights.weekly_session_summary, insights_sql.WEEKLY_SESSION_SUMMARY_SQL),
 }
 
 # Spark type -> DuckDB type name, for schema comparison.
