@@ -36,20 +36,33 @@ from edusignal.sources.raw import DATASETS, dataset_name, read_raw
 OUTPUT_FORMATS = ("parquet", "csv")
 STAGES = ("silver", "gold", "all")
 CLEANERS = {"leads": clean_leads, "learning": clean_learning, "sales": clean_sales}
+# Latest event time (epoch microseconds, NULL when empty) of each Silver learning
+# version written in this process, observed during its write; Gold built from that
+# version uses it instead of scanning the events a second time.
+SILVER_ANCHORS: dict[str, object] = {}
 
 _REPORT = StructType([StructField("dataset", StringType(), False), StructField("rows_written", LongType(), False)])
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+def _observed(df: DataFrame, extra: dict | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    metrics = [F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in (extra or {}).items()]]
+    return df.observe(obs, *metrics), obs
 
 
 def write_counted(df: DataFrame, path: str, run_id: str | None = None) -> tuple[str, int]:
     """Publish ``df`` at ``path``; return the version folder and rows written."""
-    observed, obs = _observed(df)
+    version, metrics = write_observed(df, path, run_id)
+    return version, metrics["rows"]
+
+
+def write_observed(df: DataFrame, path: str, run_id: str | None = None,
+                   extra: dict | None = None) -> tuple[str, dict]:
+    """Publish ``df`` and return its version folder and metrics gathered during the
+    write itself (``rows`` plus any ``extra`` aggregate columns)."""
+    observed, obs = _observed(df, extra)
     version = publish_table(observed, path, run_id)
-    return version, int(obs.get["rows"])
+    return version, dict(obs.get)
 
 
 def export_counted(df: DataFrame, export_root: str, dataset: str) -> tuple[str, int]:
@@ -93,7 +106,11 @@ def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset:
             root = export_root or f"{layer_root.rstrip('/')}_csv"
             location, rows = export_counted(plans[d], root, d)
         else:
-            location, rows = write_counted(plans[d], layer_path(layer_root, "silver", d), run_id)
+            extra = {"anchor_micros": F.unix_micros(F.max("event_time"))} if d == "learning" else None
+            location, metrics = write_observed(plans[d], layer_path(layer_root, "silver", d), run_id, extra)
+            rows = metrics["rows"]
+            if d == "learning":
+                SILVER_ANCHORS[location] = metrics["anchor_micros"]
         out.append((d, rows, location))
     return out
 
@@ -112,7 +129,11 @@ def refresh_gold(spark: SparkSession, layer_root: str, run_id: str | None = None
             tables[d] = spark.read.parquet(silver_versions[d])
         else:
             tables[d] = read_published(spark, layer_path(layer_root, "silver", d))
-    gold = build_student_360(tables["leads"], tables["learning"], tables["sales"])
+    anchor = None
+    if silver_versions and silver_versions.get("learning") in SILVER_ANCHORS:
+        micros = SILVER_ANCHORS[silver_versions["learning"]]
+        anchor = F.timestamp_micros(F.lit(micros).cast("bigint"))
+    gold = build_student_360(tables["leads"], tables["learning"], tables["sales"], anchor=anchor)
     version, rows = write_counted(gold, layer_path(layer_root, "gold", "student_360"), run_id)
     return rows, version
 
