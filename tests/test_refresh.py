@@ -92,3 +92,13 @@ def test_quarantine_and_silver_cover_all_raw_rows(spark, raw_root, scratch):
     assert quarantine.count() + silver.learning_silver(spark, raw_root).count() == len(LEARNING)
     reasons = sorted(r["reason"] for r in quarantine.collect())
     assert reasons == ["invalid_duration", "invalid_duration", "invalid_event_time", "invalid_event_time"]
+
+
+def test_full_refresh_with_no_learning_events(spark, scratch):
+    raw = write_raw(spark, f"{scratch}/raw", LEADS, [], SALES)
+    layers = f"{scratch}/layers"
+    report = {r["table_name"]: r["rows_written"] for r in refresh.full_refresh(spark, raw, layers).collect()}
+    assert report["learning_activity"] == 0 and report["student_360"] == 4
+    gold = read_published(spark, layer_path(layers, "gold", "student_360")).collect()
+    assert {r["engagement_segment"] for r in gold} == {"inactive"}
+    assert all(r["lead_age_days"] is None and not r["risk_flag"] for r in gold)
