@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from edusignal.plans.gold import build_student_360
 from edusignal.plans.quality import quarantine_rows
-from edusignal.plans.silver import clean_leads, clean_learning, clean_sales
+from edusignal.plans.silver import clean_leads, clean_learning_rows, clean_sales
 from edusignal.session import fresh_folder, use_utc
 from edusignal.sources.layers import (
     GOLD_TABLES,
@@ -35,7 +35,7 @@ from edusignal.sources.raw import DATASETS, dataset_name, read_raw
 
 OUTPUT_FORMATS = ("parquet", "csv")
 STAGES = ("silver", "gold", "all")
-CLEANERS = {"leads": clean_leads, "learning": clean_learning, "sales": clean_sales}
+CLEANERS = {"leads": clean_leads, "learning": clean_learning_rows, "sales": clean_sales}
 # Latest event time (epoch microseconds, NULL when empty) of each Silver learning
 # version written in this process, observed during its write; Gold built from that
 # version uses it instead of scanning the events a second time.
@@ -221,5 +221,5 @@ def learning_quarantine(spark: SparkSession, raw_root: str, layer_root: str | No
     raw = read_raw(spark, raw_root, "learning")
     quarantine_path = f"{root.rstrip('/')}/quarantine/learning_activity"
     write_counted(quarantine_rows(raw), quarantine_path)
-    write_counted(clean_learning(raw), layer_path(root, "silver", "learning"))
+    write_counted(clean_learning_rows(raw), layer_path(root, "silver", "learning"))
     return read_published(spark, quarantine_path)

@@ -121,9 +121,29 @@ def learning_keep_condition() -> Column:
 
 
 def clean_learning(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned learning events as a filter plus a projection.
+
+    Spark pushes the filter below the projection, so the parsing rules run once in
+    the filter and again in the projection, but unused columns are pruned from the
+    scan. This is the right form when the events feed rollups that need only a few
+    columns.
+    """
     return typed_learning(raw, extra).where(learning_keep_condition())
 
 
+def clean_learning_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned learning events with every Silver column, parsing each row once.
+
+    The row is typed once and emitted zero or one times by a generator, so the
+    parsing rules are not evaluated a second time for the filter. It reads every raw
+    column, so it is the form for writing whole Silver rows; ``clean_learning`` is
+    the form for rollups.
+    """
+    typed = typed_learning(raw)
+    row = F.struct(*[F.col(c) for c in LEARNING_COLUMNS])
+    return typed.select(F.inline(F.when(learning_keep_condition(), F.array(row)).otherwise(F.array())))
+
+
 # ---------------------------------------------------------------- sales
 
 def sales_keys_valid(raw: DataFrame) -> Column:
@@ -174,7 +194,7 @@ def leads_silver(spark: SparkSession, raw_root: str) -> DataFrame:
 def learning_silver(spark: SparkSession, raw_root: str) -> DataFrame:
     """Silver learning events: valid code, readable time, usable duration."""
     use_utc(spark)
-    return clean_learning(read_raw(spark, raw_root, "learning"))
+    return clean_learning_rows(read_raw(spark, raw_root, "learning"))
 
 
 def sales_silver(spark: SparkSession, raw_root: str) -> DataFrame:
