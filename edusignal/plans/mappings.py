@@ -25,7 +25,6 @@ from edusignal.functions import (
     try_int,
 )
 from edusignal.plans.silver import (
-    TRIAL_TYPE,
     sales_keys_valid,
     successful_payment,
     zero_trial_amount,
@@ -144,19 +143,3 @@ def zero_trial_amounts(spark: SparkSession, raw_root: str) -> DataFrame:
         F.coalesce(F.sum(after), zero).alias("amount_after"),
     )
 
-
-__all__ = [
-    "TRIAL_TYPE",
-    "canonical_timestamp_texts",
-    "cast_amounts",
-    "cast_durations",
-    "categorize_channels",
-    "normalize_event_names",
-    "normalize_phones",
-    "parse_event_timestamps",
-    "parse_lead_timestamps",
-    "parse_order_dates",
-    "payment_status_filter",
-    "safe_numeric_casts",
-    "zero_trial_amounts",
-]

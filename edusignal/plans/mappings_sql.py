@@ -2,7 +2,6 @@
 
 from edusignal.plans.silver_sql import (
     DECIMAL_TEXT,
-    SILVER_CTES_SQL,
     amount_sql,
     channel_sql,
     duration_sql,
@@ -98,5 +97,3 @@ SELECT trim(student_code, ' ') AS student_code, trim(order_id, ' ') AS order_id,
 FROM sales_raw
 WHERE {valid_code_sql("trim(student_code, ' ')")} AND {valid_code_sql("trim(order_id, ' ')", 'ORD', 9)}
   AND lower(trim(payment_status, ' ')) IN ('success', 'completed', 'paid', 'complete')"""
-
-__all__ = ["SILVER_CTES_SQL"]

@@ -23,7 +23,6 @@ from edusignal.plans.silver import (
     clean_leads,
     clean_learning,
     clean_sales,
-    learning_keep_condition,
     successful_payment,
     typed_learning,
     typed_leads,
@@ -312,21 +311,3 @@ def gold_invariant_check(spark: SparkSession, raw_root: str) -> DataFrame:
     gold = build_student_360(leads, learning, sales)
     return invariant_failures(gold, leads)
 
-
-__all__ = [
-    "activity_defect_profile",
-    "bounded_sample",
-    "dataset_row_counts",
-    "distinct_values",
-    "duplicate_key_counts",
-    "event_time_range",
-    "gold_invariant_check",
-    "invalid_key_values",
-    "invariant_failures",
-    "learning_keep_condition",
-    "missing_key_profile",
-    "ordered_preview",
-    "orphan_activity_report",
-    "quarantine_rows",
-    "rejected_rows_report",
-]

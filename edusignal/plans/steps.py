@@ -115,5 +115,3 @@ def priority_band(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each lead's priority band with its score."""
     return _gold_columns(spark, raw_root, "lead_priority_score", "lead_priority_band")
 
-
-__all__ = ["trim_spaces"]
