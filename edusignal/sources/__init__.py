@@ -5,7 +5,6 @@ from edusignal.sources.layers import (
     SILVER_TABLES,
     csv_export,
     layer_path,
-    overwrite_table,
     publish_table,
     read_published,
 )
@@ -28,7 +27,6 @@ __all__ = [
     "csv_export",
     "dataset_name",
     "layer_path",
-    "overwrite_table",
     "publish_table",
     "raw_schema",
     "read_published",

@@ -1,13 +1,15 @@
 """Silver and Gold layer locations and writers.
 
-A layer root holds one folder per table. Table writes are whole-table overwrites.
-``publish_table`` makes a write all-or-nothing for readers: the data goes to a new
-version folder, and a small pointer file names the committed version, so a job
-stopped part-way never leaves a half-written or mixed table visible.
+A layer root holds one folder per table. ``publish_table`` makes a whole-table write
+all-or-nothing for readers: the data goes to a new version folder, then a small
+commit file naming that version is added under ``_commits``; the newest commit file
+names the current version. A job stopped part-way never leaves a half-written or
+mixed table visible, and publishing never deletes anything.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +21,17 @@ GOLD_TABLES = {"student_360": "student_360"}
 # File name of each Silver dataset in a CSV export.
 CSV_EXPORT_NAMES = {"leads": "leads.csv", "learning": "learning_activity.csv", "sales": "sales.csv"}
 
-_POINTER = "_CURRENT"
+_COMMITS = "_commits"
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
+    """Folder of a Silver dataset or Gold table under a layer root."""
     tables = {"silver": SILVER_TABLES, "gold": GOLD_TABLES}[layer]
     if name not in tables:
         raise KeyError(f"unknown {layer} table {name!r}")
     return f"{root.rstrip('/')}/{tables[name]}"
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,27 +39,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop filesystem (atomic rename)."""
+def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small new text file at ``path``: written under a temporary name and
+    renamed to a name that does not exist yet, so readers never see a partial file."""
     fs, jpath = _hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
     if not fs.rename(tmp, jpath):
         raise OSError(f"could not commit {path}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def _read_first_line(spark: SparkSession, path: str) -> str:
     fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
     try:
         return reader.readLine()
     finally:
@@ -78,13 +72,22 @@ def publish_table(df: DataFrame, path: str, run_id: str | None = None) -> str:
     spark = df.sparkSession
     version = run_id or uuid.uuid4().hex
     target = f"{path.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(target)
-    _write_text(spark, f"{path.rstrip('/')}/{_POINTER}", version)
+    df.write.mode("errorifexists").parquet(target)
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _write_new_file(spark, f"{path.rstrip('/')}/{_COMMITS}/{stamp}.commit", version)
     return target
 
 
 def committed_version(spark: SparkSession, path: str) -> str | None:
-    return _read_text(spark, f"{path.rstrip('/')}/{_POINTER}")
+    """The version named by the newest commit file, or None before the first commit."""
+    fs, jcommits = _hadoop_fs(spark, f"{path.rstrip('/')}/{_COMMITS}")
+    if not fs.exists(jcommits):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(jcommits)]
+    commits = sorted(n for n in names if n.endswith(".commit"))
+    if not commits:
+        return None
+    return _read_first_line(spark, f"{path.rstrip('/')}/{_COMMITS}/{commits[-1]}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
