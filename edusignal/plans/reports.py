@@ -132,7 +132,7 @@ def rolling_7d_active_students(spark: SparkSession, raw_root: str) -> DataFrame:
         "student_code", "events",
         F.explode(F.sequence(F.col("activity_date"), F.date_add("activity_date", 6))).alias("day"),
     )
-    span = learning.agg(F.to_date(F.min("event_time")).alias("lo"), F.to_date(F.max("event_time")).alias("hi"))
+    span = dates.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("activity_date")
     )
@@ -218,7 +218,7 @@ def heavy_activity_accounts(spark: SparkSession, raw_root: str, threshold: float
     per_student = per_day.groupBy("student_code").agg(
         F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("active_days")
     )
-    total = learning.select(F.count(F.lit(1))).scalar()
+    total = per_student.select(F.sum("events")).scalar()
     heavy = per_student.where(F.col("events") >= F.lit(threshold) * total).withColumn(
         "share", F.col("events") / total
     )
