@@ -228,5 +228,12 @@ def exclude_trials(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def silver_tables(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three Silver tables (leads, learning, sales) from raw Parquet."""
-    return leads_silver(spark, raw_root), learning_silver(spark, raw_root), sales_silver(spark, raw_root)
+    """The three Silver tables (leads, learning, sales) from raw Parquet, as inputs of
+    further jobs: learning in its prunable form, so later steps read only the raw
+    columns they use."""
+    use_utc(spark)
+    return (
+        clean_leads(read_raw(spark, raw_root, "leads")),
+        clean_learning(read_raw(spark, raw_root, "learning")),
+        clean_sales(read_raw(spark, raw_root, "sales")),
+    )
