@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,12 +46,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root, one per run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str | None:
-    """The local filesystem path behind ``uri``, or None for remote URIs."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("//", "/", 1) if uri.startswith("file://") else uri[5:]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
