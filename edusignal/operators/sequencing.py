@@ -1,11 +1,13 @@
-"""Numbering rows 1, 2, ... within each group under a total order, without putting a
-whole group into one task.
+"""Numbering rows 1, 2, ... within each group in time order, without putting a whole
+group into one task.
 
 ``row_number().over(partitionBy(group))`` sends every row of a group to one task,
-which fails when one group holds a large share of the data. Here the rows are
-range-partitioned on (group, order...) instead, so a large group is spread over many
-tasks; each task numbers its rows locally, and a small table of per-(task, group)
-counts gives each slice its offset.
+which fails when one group holds a large share of the data. Here each group is cut
+into fixed time buckets: rows are numbered inside their (group, bucket), and each
+bucket's offset is the number of rows in the group's earlier buckets, taken from a
+small per-bucket counts table. A task then holds one bucket of one group (bounded by
+the event rate, not by the group's size), and the counts table has one row per
+non-empty bucket.
 """
 
 from __future__ import annotations
@@ -15,36 +17,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edusignal.session import shared_root
+BUCKET_SECONDS = 60
 
 
-def sequence_within_groups(df: DataFrame, group: str, order: Sequence[Column], seq_col: str = "seq",
-                           num_partitions: int | None = None) -> DataFrame:
-    """Add ``seq_col`` (1-based, bigint) numbering each group's rows by ``order``.
+def sequence_within_groups(df: DataFrame, group: str, time_col: str, tie_breakers: Sequence[Column] = (),
+                           seq_col: str = "seq", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``seq_col`` (1-based, bigint): each group's rows ordered by ``time_col``
+    ascending (NULL times last), then ``tie_breakers``.
 
-    Rows tied on the group and every order column must be interchangeable (equal in
-    every output column) for the numbering to be deterministic.
+    Rows tied on the group, the time and every tie breaker must be interchangeable
+    (equal in every output column) for the numbering to be deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc_nulls_last(), *order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    # Partition ids and row ids are positional, so they are materialised once (a
-    # reliable checkpoint in the shared folder) and both uses below read the same rows.
-    shared_root(spark)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row"),
-    ).checkpoint()
-    slices = tagged.groupBy(group, "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(time_col).asc_nulls_last(), *tie_breakers)
+    local = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(in_bucket))
+    counts = local.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(group).alias("_o_group"), F.col("_bucket").alias("_o_bucket"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    w = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        group, "_part", "_first_row",
-        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"),
-    )
-    joined = tagged.join(offsets, [group, "_part"] if group else ["_part"], "inner")
-    seq = (F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1).cast("bigint")
-    return joined.withColumn(seq_col, seq).drop("_part", "_row", "_first_row", "_offset")
+    on = F.col(group).eqNullSafe(F.col("_o_group")) & F.col("_bucket").eqNullSafe(F.col("_o_bucket"))
+    joined = local.join(offsets, on, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(seq_col))

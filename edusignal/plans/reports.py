@@ -294,11 +294,8 @@ def student_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
             F.col("product_name").alias("detail"), F.col("amount")))
     )
     kind_rank = F.when(F.col("kind") == "lead", 0).when(F.col("kind") == "learning", 1).otherwise(2)
-    order = [
-        F.col("at").asc_nulls_last(), kind_rank.asc(), F.col("detail").asc_nulls_last(),
-        F.col("amount").asc_nulls_last(),
-    ]
-    numbered = sequence_within_groups(rows, "student_code", order)
+    tie_breakers = [kind_rank.asc(), F.col("detail").asc_nulls_last(), F.col("amount").asc_nulls_last()]
+    numbered = sequence_within_groups(rows, "student_code", "at", tie_breakers)
     return numbered.select("student_code", "seq", "kind", "at", "detail", "amount")
 
 

@@ -78,8 +78,8 @@ def test_streaks_match_brute_force(spark):
 def test_sequence_within_groups_matches_row_number(spark):
     rows = [(k, t, m) for k, t, m in _events(seed=7)]
     df = spark.createDataFrame(rows, "student_code string, event_time timestamp, duration_minutes int")
-    order = [F.col("event_time").asc(), F.col("duration_minutes").asc()]
-    got = sorted(tuple(r) for r in sequence_within_groups(df, "student_code", order, num_partitions=7).collect())
+    got = sorted(tuple(r) for r in sequence_within_groups(
+        df, "student_code", "event_time", [F.col("duration_minutes").asc()], bucket_seconds=600).collect())
     expected = []
     by_key = {}
     for r in rows:
