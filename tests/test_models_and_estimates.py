@@ -1,4 +1,4 @@
-"""Models are judged on held-out students; estimates against exact answers."""
+"""Models are evaluated on held-out students; estimates against exact answers."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert at_or_below >= math.floor((q - 0.01) * n)
 
 
-def test_heavy_hitters_contract(spark, sf001):
+def test_heavy_hitters_guarantees(spark, sf001):
     _, learning, _ = silver_tables(spark, sf001)
     exact = {r[0]: r[1] for r in learning.groupBy("student_code").count().collect()}
     n = sum(exact.values())
