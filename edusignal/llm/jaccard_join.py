@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -130,7 +130,24 @@ def shingle_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
         describe, "doc_id long, n_shingles long, digest binary, label long, first array<long>")
 
 
-def matching_groups(members: DataFrame, buckets: int, overlap: int) -> DataFrame:
+def needed_overlap(low_a, high_a, low_b, high_b, percent: int):
+    """First shingles that the unions of two groups must share if they hold a linked pair.
+
+    Groups are given by their smallest and largest set size, as arrays; sizes too different
+    for any link need more than there are. Two sets of sizes m and n that reach the
+    threshold t share t (m + n) / (1 + t). Beyond the first shingles of the one whose last of
+    them comes earlier, they can share no more than what that one has left.
+    """
+    def left(size):
+        return np.maximum(0, -(-percent * size // 100) - least_overlap(percent))
+
+    both = -(-percent * (low_a + low_b) // (100 + percent))
+    need = np.maximum(least_overlap(percent), both - np.maximum(left(high_a), left(high_b)))
+    fits = (100 * high_a >= percent * low_b) & (100 * high_b >= percent * low_a)
+    return np.where(fits, need, np.iinfo(np.int64).max)
+
+
+def matching_groups(members: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Pairs of groups (a < b) whose unions share enough first shingles."""
 
     def spread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,33 +155,38 @@ def matching_groups(members: DataFrame, buckets: int, overlap: int) -> DataFrame
             if len(part):
                 sizes = [len(f) for f in part["first"]]
                 yield by_bucket(np.concatenate(part["first"].to_numpy()).view(np.uint64), buckets,
-                                np.repeat(part["group"].to_numpy(), sizes))
+                                *(np.repeat(part[c].to_numpy(), sizes) for c in ("group", "low", "high")))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        tokens, groups = (np.frombuffer(b"".join(rows[c]), dtype=np.int64) for c in ("c0", "c1"))
+        tokens, groups, low, high = (np.frombuffer(b"".join(rows[f"c{i}"]), dtype=np.int64) for i in range(4))
         order = np.lexsort((groups, tokens))
         tokens, groups = tokens[order], groups[order]
         new = np.ones(len(tokens), dtype=bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (groups[1:] != groups[:-1])
-        tokens, groups = tokens[new], groups[new]
+        tokens, groups, low, high = tokens[new], groups[new], low[order][new], high[order][new]
         pairs, step = [], 1
         while True:
             # Rows of one shingle are neighbours: compare each with the one ``step`` further.
             same = np.flatnonzero(tokens[step:] == tokens[:-step]) if step < len(tokens) else np.zeros(0, np.int64)
             if not len(same):
                 break
-            pairs.append(np.stack([groups[same], groups[same + step]], axis=1))
+            need = needed_overlap(low[same], high[same], low[same + step], high[same + step], percent)
+            found = np.stack([groups[same], groups[same + step], need], axis=1)
+            pairs.append(found[need < np.iinfo(np.int64).max])
             step += 1
             if len(pairs) > 64:
                 pairs = [np.concatenate(pairs)]
-        found = np.concatenate(pairs) if pairs else np.zeros((0, 2), dtype=np.int64)
+        found = np.concatenate(pairs) if pairs else np.zeros((0, 3), dtype=np.int64)
         found = found[np.lexsort((found[:, 1], found[:, 0]))]
         starts = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]).any(axis=1)])[: len(found)])
-        return pd.DataFrame({"a": found[starts, 0], "b": found[starts, 1], "n": np.diff(np.append(starts, len(found)))})
+        return pd.DataFrame({"a": found[starts, 0], "b": found[starts, 1], "need": found[starts, 2],
+                             "n": np.diff(np.append(starts, len(found)))})
 
-    matrix = members.select("group", "first").mapInPandas(spread, "bucket long, c0 binary, c1 binary")
-    return matrix.groupBy("bucket").applyInPandas(meet, "a long, b long, n long").groupBy("a", "b").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= overlap).select("a", "b")
+    sizes = members.groupBy("group").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    matrix = members.select("group", "first").join(sizes, "group").mapInPandas(
+        spread, "bucket long, c0 binary, c1 binary, c2 binary, c3 binary")
+    return matrix.groupBy("bucket").applyInPandas(meet, "a long, b long, need long, n long").groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.first("need").alias("need")).where("n >= need").select("a", "b")
 
 
 def linked_rows(sets: list[np.ndarray], split: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,12 +217,35 @@ def linked_rows(sets: list[np.ndarray], split: int | None, percent: int) -> tupl
     return i[i < j], j[i < j]
 
 
+def deal_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of groups with the bucket in which each is compared: a, b, bucket.
+
+    Pairs whose groups have a neighbour in common come together, so a document's shingles
+    are sent once for many pairs. Where such a family is large, its groups are split into
+    parts, and each two parts form a bucket of their own.
+    """
+    near = pairs.select(F.col("a").alias("group"), F.col("b").alias("other")).union(pairs.select("b", "a"))
+    family = near.groupBy("group").agg(F.min("other").alias("other")).select(
+        F.col("group").alias("a"), F.least("group", "other").alias("family"))
+    grouped = stored(pairs.join(family, "a"), "pair-families")
+    sizes = members.groupBy("group").agg(F.sum("n_shingles").alias("n"))
+    parts = grouped.select("family", F.explode(F.array("a", "b")).alias("group")).distinct().join(sizes, "group").groupBy(
+        "family").agg(F.sum("n").alias("n"))
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    buckets = max(1, math.ceil(total / BUCKET_SHINGLES))
+
+    def part(group: str) -> Column:
+        return F.pmod(F.xxhash64(group), F.ceil(F.col("n") * 4 / BUCKET_SHINGLES))
+
+    tile = F.xxhash64("family", F.least(part("a"), part("b")), F.greatest(part("a"), part("b")))
+    return stored(grouped.join(parts, "family").select("a", "b", F.pmod(tile, F.lit(buckets)).alias("bucket")), "dealt-pairs")
+
+
 def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the documents of every pair of groups; (a, a) compares a group's own."""
-    ends = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("group"))
-    wanted = stored(ends.join(members.select("group", "node", "n_shingles"), "group"), "opened-groups")
-    total = wanted.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, math.ceil(total / BUCKET_SHINGLES))
+    dealt = deal_pairs(members, pairs)
+    wanted = stored(dealt.select("bucket", F.explode(F.array("a", "b")).alias("group")).distinct().join(
+        members.select("group", "node"), "group"), "opened-groups")
     bits = bit_table(wanted, "node")
 
     def rebuild(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,27 +254,27 @@ def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: in
             yield pd.DataFrame({"node": part["doc_id"], "shingles": [
                 s.tobytes() for s in shingle_sets(list(part["text"]), words)]})
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, place = np.unique(group["node"].to_numpy(), return_inverse=True)
-        labels = np.arange(len(ids))
-        group = group.assign(place=place, size=group["shingles"].str.len()).sort_values(["a", "b", "group"])
-        keys = group[["a", "b", "group"]].to_numpy()
-        data, places = group["shingles"].to_numpy(), group["place"].to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], (keys[1:, :2] != keys[:-1, :2]).any(axis=1)]))
-        for begin, end in zip(starts, np.append(starts[1:], len(keys)), strict=True):
-            if labels[places[begin:end]].min() == labels[places[begin:end]].max():
-                continue
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in data[begin:end]]
-            split = None if keys[begin, 0] == keys[begin, 1] else int((keys[begin:end, 2] == keys[begin, 2]).sum())
-            i, j = linked_rows(sets, split, percent)
-            labels = join_labels(labels, places[begin + i], places[begin + j]) if len(i) else labels
+    def compare(rows: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("group")
+        ids, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        sets, labels = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], np.arange(len(ids))
+        groups, starts = np.unique(rows["group"].to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(rows))
+        at_a, at_b = (np.searchsorted(groups, opened[c].to_numpy()) for c in ("a", "b"))
+        for a, b in zip(at_a, at_b, strict=True):
+            both = np.arange(starts[a], ends[a])
+            split = None if a == b else len(both)
+            both = both if a == b else np.append(both, np.arange(starts[b], ends[b]))
+            found = labels[place[both]]
+            if found.min() < found.max():
+                i, j = linked_rows([sets[k] for k in both], split, percent)
+                labels = join_labels(labels, place[both[i]], place[both[j]]) if len(i) else labels
         tied = labels != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[labels[tied]]})
 
     sets = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         rebuild, "node long, shingles binary")
-    bucket = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)).alias("bucket")
-    return wanted.select(bucket, "a", "b", "group", "node").join(sets, "node").groupBy("bucket").applyInPandas(
+    return wanted.join(sets, "node").groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInPandas(
         compare, "a long, b long")
 
 
@@ -257,7 +302,7 @@ def join_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "node", "n_shingles", "first", F.xxhash64("label", block).alias("group")), "shingle-groups")
     own = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         F.col("group").alias("a"), F.col("group").alias("b"))
-    pairs = stored(matching_groups(members, buckets, least_overlap(percent)).union(own), "group-pairs")
+    pairs = stored(matching_groups(members, buckets, percent).union(own), "group-pairs")
     links = stored(open_groups(docs, members, pairs, words, percent), "document-links")
     parts = link_components(links, "a", "b").withColumnRenamed("component", "part")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
