@@ -31,15 +31,15 @@ from edusignal.llm.words import Words, batches, mix, shingles
 from edusignal.operators.graph import link_components
 
 # A shingle counts as frequent if it is among the first ones of more documents than this.
-FREQUENT = 16
+FREQUENT = 8
 # Frequent shingles and wanted documents are remembered as bits, 2**24 at most.
 BITS = 24
 # Shared first shingles that a pair of groups needs to be opened, where the threshold allows.
 OVERLAP = 3
 # A block of a group holds about this many shingles; each document counts for 100 at least.
 BLOCK_SHINGLES = 100_000
-# Shingles per bucket of the matrix and of the comparisons.
-BUCKET_SHINGLES = 2_000_000
+# Shingles per bucket of the matrix, and of the comparisons.
+BUCKET_SHINGLES, COMPARED_SHINGLES = 2_000_000, 500_000
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -108,8 +108,9 @@ def frequent_shingles(docs: DataFrame, words: int, percent: int, buckets: int) -
 def shingle_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per document: set size, a digest of the set, its group label and first shingles.
 
-    The label is the first rare shingle; for a document with frequent ones among its first
-    it is the first frequent one, which most copies of the same text share.
+    The label is the first rare shingle. If a third of a document's early ones are frequent, it
+    is likely one of many copies of a text, and the label is the first frequent one, which
+    most of them share even where they differ too much to be linked.
     """
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,8 +119,11 @@ def shingle_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
             for s in shingle_sets(list(part["text"]), words):
                 common = marked(frequent, s)
                 order = np.concatenate([s[~common], s[common]])[: first_shingles(len(s), percent)].view(np.int64)
-                rare = len(s) - int(common.sum())
-                label = None if not len(s) else order[0] if len(order) <= rare else order[rare]
+                # Only shingles early in the order of hashes are known as frequent; they are a
+                # fair sample of the text.
+                early = common[: len(order)]
+                copied = 3 * early.sum() >= len(early) > 0
+                label = s[common][:1].view(np.int64)[0] if copied else order[0] if len(s) else None
                 rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, label, order))
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "label", "first"]).astype({"label": "Int64"})
             out.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
@@ -232,10 +236,10 @@ def deal_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     parts = grouped.select("family", F.explode(F.array("a", "b")).alias("group")).distinct().join(sizes, "group").groupBy(
         "family").agg(F.sum("n").alias("n"))
     total = parts.agg(F.sum("n")).first()[0] or 0
-    buckets = max(1, math.ceil(total / BUCKET_SHINGLES))
+    buckets = max(1, math.ceil(total / COMPARED_SHINGLES))
 
     def part(group: str) -> Column:
-        return F.pmod(F.xxhash64(group), F.ceil(F.col("n") * 4 / BUCKET_SHINGLES))
+        return F.pmod(F.xxhash64(group), F.ceil(F.col("n") * 2 / COMPARED_SHINGLES))
 
     tile = F.xxhash64("family", F.least(part("a"), part("b")), F.greatest(part("a"), part("b")))
     return stored(grouped.join(parts, "family").select("a", "b", F.pmod(tile, F.lit(buckets)).alias("bucket")), "dealt-pairs")
