@@ -71,7 +71,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> boo
             yield pd.DataFrame({"label": part["label"].astype(float), "x": list(_all_statistics(part["text"]))})
 
     sample = labelled_sample(docs, labels, "quality", rows).mapInPandas(measure, "label double, x array<double>").collect()
-    x = np.array([r["x"] for r in sample]).reshape(len(sample), -1)
+    x = np.array([r["x"] for r in sample])
     return boosted_trees.fit(x, np.array([r["label"] for r in sample]))
 
 
