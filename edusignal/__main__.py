@@ -1,6 +1,7 @@
 """Command line for the refresh jobs.
 
     python -m edusignal refresh --raw RAW_ROOT --layers LAYER_ROOT [--stage all|silver|gold]
+                                [--raw-format parquet|csv] [--single-line]
     python -m edusignal silver --raw RAW_ROOT --layers LAYER_ROOT [--dataset all|leads|learning|sales]
                                [--format parquet|csv]
     python -m edusignal export --raw RAW_ROOT --export EXPORT_ROOT
@@ -23,7 +24,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="edusignal", description="Refresh the Silver and Gold layers.")
     sub = parser.add_subparsers(dest="command", required=True)
     full = sub.add_parser("refresh", help="Silver for all datasets, then Gold")
-    full.add_argument("--raw", required=True)
+    full.add_argument("--raw", help="folder of the raw tables; not needed for --stage gold")
+    full.add_argument("--raw-format", choices=("parquet", "csv"), default="parquet")
+    full.add_argument("--single-line", action="store_true", help="CSV values hold no line breaks, so files can be split")
     full.add_argument("--layers", required=True)
     full.add_argument("--stage", choices=STAGES, default="all")
     silver = sub.add_parser("silver", help="one or all Silver tables")
@@ -34,14 +37,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     export = sub.add_parser("export", help="header-CSV export of the Silver tables")
     export.add_argument("--raw", required=True)
     export.add_argument("--export", required=True)
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.command == "refresh" and args.stage != "gold" and not args.raw:
+        parser.error("--raw is required unless --stage is gold")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"edusignal-{args.command}").getOrCreate()
     if args.command == "refresh":
-        report = refresh.full_refresh(spark, args.raw, args.layers, args.stage)
+        report = refresh.full_refresh(spark, args.raw, args.layers, args.stage, args.raw_format, not args.single_line)
     elif args.command == "silver":
         report = refresh.silver_layer_refresh(spark, args.raw, args.layers, args.dataset, args.format)
     else:

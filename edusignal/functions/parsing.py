@@ -20,6 +20,8 @@ EVENT_SLASH_FORMAT = "MM/dd/yyyy HH:mm"
 # A plain decimal number with optional sign, fraction and exponent, outer white
 # space allowed; and an optionally signed whole number.
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_STARTS_WITH_YEAR = r"^\s*[+-]?[0-9]{4,6}\s*(-|$)"
+_PLAIN_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -74,9 +76,11 @@ def parse_lenient_timestamp(c: ColumnOrName) -> Column:
 
     Accepts year, year-month or date (one- or two-digit month and day), optionally
     followed by a space or ``T`` and a time with optional seconds, fraction and zone;
-    a zone converts to UTC. Slash forms give NULL.
+    a zone converts to UTC. Slash forms give NULL, and so does a time without a date,
+    which would otherwise be read as a time of the current day.
     """
-    return as_col(c).try_cast("timestamp")
+    col = as_col(c)
+    return F.when(col.rlike(_STARTS_WITH_YEAR), col.try_cast("timestamp"))
 
 
 _SHORT_INTEGER_TEXT = r"^[0-9]{1,9}\z"
@@ -87,18 +91,23 @@ def parse_duration_minutes(c: ColumnOrName) -> Column:
     text is not a number or falls outside the int range.
 
     Plain digit strings of up to nine digits (the common case) take a direct integer
-    cast; everything else goes through a decimal, which truncates toward zero.
+    cast, other numbers without an exponent the digits before the point; a decimal would
+    round a fraction of more than 18 digits.
     """
     col = as_col(c)
-    return F.when(col.rlike(_SHORT_INTEGER_TEXT), col.try_cast("int")).otherwise(
-        col.try_cast("decimal(38,18)").try_cast("int")
+    whole = F.regexp_replace(col, r"\..*$|\s", "")
+    return (
+        F.when(col.rlike(_SHORT_INTEGER_TEXT), col.try_cast("int"))
+        .when(col.rlike(_PLAIN_DECIMAL_TEXT), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
+        .when(col.rlike(_DECIMAL_TEXT), col.try_cast("decimal(38,18)").try_cast("int"))
     )
 
 
 def parse_amount(c: ColumnOrName) -> Column:
     """Money text as decimal(12,2), halves rounded away from zero; NULL for thousands
     separators, currency words, empty text or more than ten integer digits."""
-    return as_col(c).try_cast("decimal(12,2)")
+    col = as_col(c)
+    return F.when(col.rlike(_DECIMAL_TEXT), col.try_cast("decimal(12,2)"))
 
 
 def try_double(c: ColumnOrName) -> Column:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from edusignal.operators import rollups
 from edusignal.plans.gold import ENGAGEMENT_COLUMNS, STUDENT_360_COLUMNS, attach_metrics, derive_scores
 from edusignal.plans.refresh import write_counted
-from edusignal.plans.silver import LEADS_COLUMNS, clean_learning, clean_sales, latest_leads, valid_leads
+from edusignal.plans.silver import LEADS_COLUMNS, clean_learning_rows, clean_sales, latest_leads, valid_leads
 from edusignal.session import use_utc
-from edusignal.sources.layers import committed_version, read_published
+from edusignal.sources.layers import commit_run, committed_runs, committed_version, read_published, write_version
 
 
 def _current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,74 +48,75 @@ def upsert_leads(spark: SparkSession, table_path: str, raw_batch: DataFrame) ->
     return rows
 
 
-class Student360State:
-    """Folder layout of the incremental Gold state under ``root``."""
-
-    def __init__(self, root: str):
-        r = root.rstrip("/")
-        self.leads = f"{r}/silver/leads"
-        self.lifetime = f"{r}/state/lifetime"
-        self.revenue = f"{r}/state/revenue"
-        self.anchor = f"{r}/state/anchor"
-        self.recent = f"{r}/state/recent_events"
-        self.gold = f"{r}/gold/student_360"
+# Silver tables to which every batch adds a part; it replaces the others.
+APPENDED = ("learning_activity", "sales")
 
 
 def apply_batch(spark: SparkSession, root: str, raw_leads: DataFrame, raw_learning: DataFrame,
-                raw_sales: DataFrame) -> int:
-    """Fold one batch of raw rows into the state and republish Gold; returns Gold rows."""
+                raw_sales: DataFrame, batch_id: str | None = None) -> int:
+    """Fold one batch of raw rows into Silver and Gold under ``root``; returns Gold rows.
+
+    All tables of a batch count from one record on, written last. A batch that stopped at
+    any point before can be applied again as if it had never begun, and one whose
+    ``batch_id`` is recorded already changes nothing.
+    """
     use_utc(spark)
-    st = Student360State(root)
-    upsert_leads(spark, st.leads, raw_leads)
-    learning = clean_learning(raw_learning)
+    runs = committed_runs(spark, root)
+    if batch_id is not None and any(r.get("batch") == batch_id for r in runs):
+        return read_gold(spark, root).count()
+    done = runs[0] if runs else {}
+    new: dict[str, str] = {} if batch_id is None else {"batch": batch_id}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        new[name] = write_version(df, f"{root.rstrip('/')}/{name}")
+        return spark.read.schema(df.schema).parquet(new[name])
+
+    def merged(name: str, batch: DataFrame) -> DataFrame:
+        return _merge(spark.read.parquet(done[name]) if name in done else None, batch)
 
-    anchor_rows = _merge(_current(spark, st.anchor), rollups.activity_anchor(learning))
-    write_counted(anchor_rows.agg(F.max("anchor").alias("anchor")), st.anchor)
-    anchor: Column = read_published(spark, st.anchor).select(F.max("anchor")).scalar()
+    leads = write("leads", latest_leads(merged("leads", valid_leads(raw_leads).select(*LEADS_COLUMNS))))
+    learning = write("learning_activity", clean_learning_rows(raw_learning))
+    sales = write("sales", clean_sales(raw_sales))
+
+    anchors = write("anchor", merged("anchor", rollups.activity_anchor(learning)).agg(F.max("anchor").alias("anchor")))
+    anchor: Column = anchors.select(F.max("anchor")).scalar()
 
     batch_life = learning.groupBy("student_code").agg(*rollups.lifetime_metrics(), rollups.quiz_metric())
-    life = _merge(_current(spark, st.lifetime), batch_life).groupBy("student_code").agg(
+    lifetime = write("lifetime", merged("lifetime", batch_life).groupBy("student_code").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("total_learning_events", "total_learning_minutes",
-                                                     "quiz_submit_events")]
-    )
-    write_counted(life, st.lifetime)
+                                                     "quiz_submit_events")]))
 
     window_start = anchor - F.make_dt_interval(hours=F.lit(rollups.WINDOW_30D_HOURS))
     batch_recent = learning.groupBy("student_code", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    recent = (
-        _merge(_current(spark, st.recent), batch_recent)
-        .where(F.col("event_time") > window_start)
-        .groupBy("student_code", "event_time")
-        .agg(F.sum("n").cast("bigint").alias("n"))
-    )
-    write_counted(recent, st.recent)
+    recent = write("recent_events", merged("recent_events", batch_recent).where(F.col("event_time") > window_start)
+                   .groupBy("student_code", "event_time").agg(F.sum("n").cast("bigint").alias("n")))
 
-    paid = rollups.paid_orders(clean_sales(raw_sales))
-    revenue = _merge(_current(spark, st.revenue), rollups.revenue_rollup(paid)).groupBy("student_code").agg(
+    revenue = write("revenue", merged("revenue", rollups.revenue_rollup(rollups.paid_orders(sales)))
+                    .groupBy("student_code").agg(
         F.sum("total_paid_orders").cast("bigint").alias("total_paid_orders"),
         F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
         F.min("first_purchase_at").alias("first_purchase_at"),
         F.max("last_purchase_at").alias("last_purchase_at"),
-    )
-    write_counted(revenue, st.revenue)
-
-    return publish_gold(spark, st, anchor)
-
+    ))
 
-def publish_gold(spark: SparkSession, st: Student360State, anchor: Column) -> int:
-    recent = rollups.with_window_flags(read_published(spark, st.recent), anchor)
-    trailing = recent.groupBy("student_code").agg(
+    flagged = rollups.with_window_flags(recent, anchor)
+    trailing = flagged.groupBy("student_code").agg(
         F.sum(F.when(F.col("_in_7d"), F.col("n")).otherwise(0)).cast("bigint").alias("events_last_7d"),
         F.sum(F.when(F.col("_in_30d"), F.col("n")).otherwise(0)).cast("bigint").alias("events_last_30d"),
     )
-    engagement = read_published(spark, st.lifetime).join(trailing, "student_code", "left").select(
-        "student_code", *ENGAGEMENT_COLUMNS
-    )
-    profile = attach_metrics(read_published(spark, st.leads), engagement, read_published(spark, st.revenue))
-    gold = derive_scores(profile, anchor).select(*STUDENT_360_COLUMNS)
-    _, rows = write_counted(gold, st.gold)
+    engagement = lifetime.join(trailing, "student_code", "left").select("student_code", *ENGAGEMENT_COLUMNS)
+    gold = write("student_360", derive_scores(attach_metrics(leads, engagement, revenue), anchor).select(*STUDENT_360_COLUMNS))
+    rows = gold.count()
+    commit_run(spark, root, new)
     return rows
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    return read_published(spark, Student360State(root).gold)
+    """Gold student_360 after the last batch."""
+    return spark.read.parquet(committed_runs(spark, root)[0]["student_360"])
+
+
+def read_silver(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A Silver table after the last batch: leads, learning_activity or sales."""
+    runs = committed_runs(spark, root)
+    return spark.read.parquet(*[r[name] for r in (runs if name in APPENDED else runs[:1])])

@@ -1,9 +1,9 @@
 """Layer refresh jobs: raw -> Silver -> Gold, each write reporting rows written.
 
-Every table write goes through ``publish_table``: the rows land in a new version
-folder and a pointer is switched when the write is complete, so a job stopped at
-any point leaves each table at its previous committed version. Rerunning a refresh
-simply writes and commits a new version, replacing the old rows completely.
+Every table write goes through ``publish_table``, so a job stopped at any point leaves
+each table at its previous committed version, and a rerun replaces the old rows
+completely. A finished Silver run is also recorded as a whole; Gold reads the tables of
+the newest such record, never a mixture of two runs.
 
 Rows written are counted by an ``Observation`` attached to the write itself, so no
 table is read twice. Layer roots default to a fresh folder under the session's
@@ -26,6 +26,8 @@ from edusignal.session import fresh_folder, use_utc
 from edusignal.sources.layers import (
     GOLD_TABLES,
     SILVER_TABLES,
+    commit_run,
+    committed_runs,
     csv_export,
     layer_path,
     publish_table,
@@ -90,7 +92,8 @@ def _report(spark: SparkSession, rows: list[tuple[str, int]], name: str = "datas
 
 def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset: str = "all",
                    output_format: str = "parquet", export_root: str | None = None,
-                   run_id: str | None = None) -> list[tuple[str, int, str]]:
+                   run_id: str | None = None, raw_format: str = "parquet",
+                   multi_line: bool = True) -> list[tuple[str, int, str]]:
     """Clean the selected raw datasets and write them; returns (dataset, rows, location).
 
     Unknown datasets or formats, and raw inputs missing a column, are rejected before
@@ -99,7 +102,7 @@ def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset:
     use_utc(spark)
     _check_options(dataset, output_format)
     names = _datasets(dataset)
-    plans = {d: CLEANERS[d](read_raw(spark, raw_root, d)) for d in names}
+    plans = {d: CLEANERS[d](read_raw(spark, raw_root, d, raw_format, multi_line)) for d in names}
     out = []
     for d in names:
         if output_format == "csv":
@@ -112,6 +115,9 @@ def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset:
             if d == "learning":
                 SILVER_ANCHORS[location] = metrics["anchor_micros"]
         out.append((d, rows, location))
+    if output_format == "parquet":
+        earlier = committed_runs(spark, layer_root)
+        commit_run(spark, layer_root, {**(earlier[0] if earlier else {}), **{d: location for d, _, location in out}})
     return out
 
 
@@ -120,10 +126,13 @@ def refresh_gold(spark: SparkSession, layer_root: str, run_id: str | None = None
     """Build student_360 from the Silver tables and publish it.
 
     ``silver_versions`` pins the exact Silver versions to read (those written by the
-    same run); otherwise the committed versions are read.
+    same run); otherwise those of the newest finished Silver run are read, and ordinary
+    Parquet folders where no run is recorded.
     """
     use_utc(spark)
     tables = {}
+    if silver_versions is None:
+        silver_versions = next(iter(committed_runs(spark, layer_root)), None)
     for d in DATASETS:
         if silver_versions and d in silver_versions:
             tables[d] = spark.read.parquet(silver_versions[d])
@@ -188,7 +197,8 @@ def student_360_gold_refresh(spark: SparkSession, raw_root: str, layer_root: str
     return read_published(spark, layer_path(root, "gold", "student_360"))
 
 
-def run_full_refresh(spark: SparkSession, raw_root: str, layer_root: str, stage: str = "all") -> list[tuple[str, int]]:
+def run_full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str, stage: str = "all",
+                     raw_format: str = "parquet", multi_line: bool = True) -> list[tuple[str, int]]:
     """Silver for all three datasets, then Gold from exactly those Silver versions."""
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected silver, gold or all")
@@ -196,7 +206,8 @@ def run_full_refresh(spark: SparkSession, raw_root: str, layer_root: str, stage:
     report: list[tuple[str, int]] = []
     versions = None
     if stage in ("silver", "all"):
-        written = refresh_silver(spark, raw_root, layer_root, "all", run_id=run_id)
+        written = refresh_silver(spark, raw_root, layer_root, "all", run_id=run_id, raw_format=raw_format,
+                                 multi_line=multi_line)
         report += [(SILVER_TABLES[d], n) for d, n, _ in written]
         versions = {d: loc for d, _, loc in written}
     if stage in ("gold", "all"):
@@ -205,11 +216,12 @@ def run_full_refresh(spark: SparkSession, raw_root: str, layer_root: str, stage:
     return report
 
 
-def full_refresh(spark: SparkSession, raw_root: str, layer_root: str | None = None, stage: str = "all") -> DataFrame:
+def full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str | None = None, stage: str = "all",
+                 raw_format: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Whole refresh; one row per written table (leads, learning_activity, sales,
-    student_360) with rows written."""
+    student_360) with rows written. Raw tables are Parquet or header CSV."""
     root = layer_root or fresh_folder(spark, "layers")
-    report = run_full_refresh(spark, raw_root, root, stage)
+    report = run_full_refresh(spark, raw_root, root, stage, raw_format, multi_line)
     return _report(spark, report, name="table_name")
 
 

@@ -1,17 +1,17 @@
 """Silver and Gold layer locations and writers.
 
-A layer root holds one folder per table. ``publish_table`` makes a whole-table write
-all-or-nothing for readers: the data goes to a new version folder, then a small
-commit file naming that version is added under ``_commits``; the newest commit file
-names the current version. A job stopped part-way never leaves a half-written or
-mixed table visible, and publishing never deletes anything.
+A layer root holds one folder per table. Every write of a table goes to a new folder
+under ``_versions``, which Spark skips when it reads the table's own folder, and counts
+only once a run record names it. A record lists all tables that a run wrote and has a
+number; the highest number counts. So a stopped job leaves neither half-written tables
+nor tables of two runs, and publishing never deletes anything.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Relative folder of each Silver dataset and of each Gold table.
@@ -21,7 +21,7 @@ GOLD_TABLES = {"student_360": "student_360"}
 # File name of each Silver dataset in a CSV export.
 CSV_EXPORT_NAMES = {"leads": "leads.csv", "learning": "learning_activity.csv", "sales": "sales.csv"}
 
-_COMMITS = "_commits"
+_RUN = "number long, tables map<string, string>"
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
@@ -32,34 +32,36 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{tables[name]}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small new text file at ``path``: written under a temporary name and
-    renamed to a name that does not exist yet, so readers never see a partial file."""
-    fs, jpath = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not commit {path}")
-
-
-def _read_first_line(spark: SparkSession, path: str) -> str:
-    fs, jpath = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+def committed_runs(spark: SparkSession, root: str) -> list[dict[str, str]]:
+    """What the runs recorded under ``root`` wrote, newest first: table name to folder."""
     try:
-        return reader.readLine()
-    finally:
-        reader.close()
+        records = spark.read.schema(_RUN).json(f"{root.rstrip('/')}/_runs/*").orderBy("number").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        records = []
+    return [dict(r["tables"]) for r in reversed(records)]
+
+
+def commit_run(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Record under ``root`` that all ``tables`` of a run are complete."""
+    number = len(committed_runs(spark, root)) + 1
+    while True:
+        record = spark.createDataFrame([(number, tables)], _RUN).coalesce(1)
+        try:
+            record.write.mode("errorifexists").json(f"{root.rstrip('/')}/_runs/{number:09d}")
+            return
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            number += 1
+
+
+def write_version(df: DataFrame, path: str, run_id: str | None = None) -> str:
+    """Write ``df`` to a new version folder of the table at ``path``, not yet committed."""
+    target = f"{path.rstrip('/')}/_versions/{run_id or uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def publish_table(df: DataFrame, path: str, run_id: str | None = None) -> str:
@@ -69,33 +71,24 @@ def publish_table(df: DataFrame, path: str, run_id: str | None = None) -> str:
     or this one, never a partial write. Older versions are left for the caller's
     retention policy.
     """
-    spark = df.sparkSession
-    version = run_id or uuid.uuid4().hex
-    target = f"{path.rstrip('/')}/v={version}"
-    df.write.mode("errorifexists").parquet(target)
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    _write_new_file(spark, f"{path.rstrip('/')}/{_COMMITS}/{stamp}.commit", version)
+    target = write_version(df, path, run_id)
+    commit_run(df.sparkSession, path, {"table": target})
     return target
 
 
 def committed_version(spark: SparkSession, path: str) -> str | None:
-    """The version named by the newest commit file, or None before the first commit."""
-    fs, jcommits = _hadoop_fs(spark, f"{path.rstrip('/')}/{_COMMITS}")
-    if not fs.exists(jcommits):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(jcommits)]
-    commits = sorted(n for n in names if n.endswith(".commit"))
-    if not commits:
-        return None
-    return _read_first_line(spark, f"{path.rstrip('/')}/{_COMMITS}/{commits[-1]}")
+    """Folder of the newest committed version, or None before the first commit."""
+    runs = committed_runs(spark, path)
+    return runs[0]["table"] if runs else None
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the committed version of a table written by ``publish_table``."""
+    """Read the committed version of a table, or an ordinary Parquet folder."""
     version = committed_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/v={version}")
+    try:
+        return spark.read.parquet(version or path)
+    except AnalysisException as e:
+        raise FileNotFoundError(f"no committed version and no Parquet files under {path}") from e
 
 
 def csv_export(df: DataFrame, export_root: str, dataset: str, single_file: bool = False) -> str:

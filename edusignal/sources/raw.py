@@ -60,12 +60,16 @@ def raw_path(root: str, dataset: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{RAW_TABLES[dataset_name(dataset)]}.{fmt}"
 
 
-def read_raw(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw dataset stored under ``root`` as ``<raw table>.<fmt>``."""
+def read_raw(spark: SparkSession, root: str, dataset: str, fmt: str = "parquet",
+             multi_line: bool = True) -> DataFrame:
+    """Read a raw dataset stored under ``root`` as ``<raw table>.<fmt>``.
+
+    ``multi_line`` is for CSV only, see ``read_raw_csv``.
+    """
     if fmt == "parquet":
         return bind_columns(spark.read.parquet(raw_path(root, dataset, "parquet")), dataset)
     if fmt == "csv":
-        return read_raw_csv(spark, raw_path(root, dataset, "csv"), dataset)
+        return read_raw_csv(spark, raw_path(root, dataset, "csv"), dataset, multi_line)
     raise ValueError(f"unsupported raw format {fmt!r}; expected parquet or csv")
 
 

@@ -123,3 +123,10 @@ def test_rules_hold_in_and_out_of_ansi_mode(spark):
         results.append(df.select(*exprs).collect())
     spark.conf.unset("spark.sql.ansi.enabled")
     assert results[0] == results[1]
+
+
+def test_times_without_a_date_and_long_fractions(spark):
+    assert _map(spark, parse_lenient_timestamp, ["10:00", "T10:00", " 10:00:00"]) == [None] * 3
+    values = ["0.9999999999999999999", "-0.99999999999999999999", " 12.99 ", "-.5", "๑๒", "3000000000.5", "."]
+    assert _map(spark, parse_duration_minutes, values) == [0, 0, 12, 0, None, None, None]
+    assert _map(spark, parse_amount, ["๑๒"]) == [None]

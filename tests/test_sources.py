@@ -21,14 +21,14 @@ def test_publish_keeps_old_versions_and_reads_the_newest(spark, scratch):
     first = publish_table(spark.range(3), path)
     second = publish_table(spark.range(5), path)
     assert read_published(spark, path).count() == 5
-    assert committed_version(spark, path) == second.rsplit("v=", 1)[1]
+    assert committed_version(spark, path) == second
     assert os.path.isdir(first) and os.path.isdir(second)  # nothing is deleted
 
 
 def test_uncommitted_version_is_invisible(spark, scratch):
     path = f"{scratch}/table"
     publish_table(spark.range(2), path)
-    spark.range(7).write.parquet(f"{path}/v=half-written")  # a write that never committed
+    spark.range(7).write.parquet(f"{path}/_versions/half-written")  # a write that never committed
     assert read_published(spark, path).count() == 2
 
 
