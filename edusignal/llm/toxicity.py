@@ -92,7 +92,7 @@ class ToxicityModel:
 
 
 def fit_weights(rows: list[np.ndarray], swapped: list[np.ndarray | None], y: np.ndarray, features: int,
-                fairness: float = 4.0, decay: float = 0.01, steps: int = 400) -> tuple[np.ndarray, float]:
+                fairness: float = 4.0, decay: float = 0.001, steps: int = 800) -> tuple[np.ndarray, float]:
     """Logistic weights by accelerated gradient steps.
 
     ``fairness`` weighs the squared change of a row's score under its name swap.
