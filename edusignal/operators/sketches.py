@@ -1,56 +1,20 @@
-"""Heavy hitters with bounded memory (Misra-Gries summaries).
-
-Each input partition keeps at most ``k`` counters; counts above the (k+1)-th are
-reduced by it, so every kept estimate is a lower bound that is at most n_p / (k+1)
-below the true partition count. Summing the partition summaries (an ordinary
-aggregate over at most k rows per partition) gives a global under-estimate within
-n / (k+1) of the truth, and any key above n / (k+1) is present. A second, exact pass
-counts only those candidates (at most k per partition, a bounded broadcast), so the
-reported counts are exact.
-"""
+"""Heavy hitters with bounded memory."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-
-def misra_gries(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
-    """Per-partition Misra-Gries summaries merged by sum: columns key, approx_count."""
-    schema = StructType([StructField(key, StringType(), True), StructField("approx_count", LongType(), False)])
-
-    # The closure is self-contained (pickled by value), so executors need only pandas.
-    def reduce_to_k(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        cut = ordered.iloc[k]
-        kept = ordered.iloc[:k] - cut
-        return kept[kept > 0]
 
-    def summarize(batches):
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf[key].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce_to_k(counts)
-        if counts is not None and len(counts):
-            counts = reduce_to_k(counts)
-            out = pd.DataFrame({key: counts.index.astype(object), "approx_count": counts.values.astype("int64")})
-            out[key] = out[key].where(out[key].notna(), None)
-            yield out
+# Keys that a summary tracks; counts are off by at most a few rows in so many.
+TRACKED = 10_000
 
-    summaries = df.select(key).mapInPandas(summarize, schema)
-    return summaries.groupBy(key).agg(F.sum("approx_count").alias("approx_count"))
 
+def heavy_hitters(df: DataFrame, key: str, top: int = 100, tracked: int = TRACKED) -> DataFrame:
+    """The ``top`` keys by count, with the count from a frequent-items summary.
 
-def heavy_hitters(df: DataFrame, key: str, top: int = 100, k: int = 2000) -> DataFrame:
-    """The ``top`` keys by count among the Misra-Gries candidates, with exact counts."""
-    candidates = misra_gries(df, key, k).orderBy(F.col("approx_count").desc()).limit(k).select(key)
-    exact = df.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("approx_events")
-    )
-    return exact.orderBy(F.col("approx_events").desc(), F.col(key).asc()).limit(top)
+    Columns: key, approx_events. Summaries of partitions are merged, so no task holds more
+    than the tracked keys. Counts are exact while there are fewer keys than tracked ones.
+    """
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {top}, {tracked})").alias("top"))
+    return found.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("bigint").alias("approx_events"))

@@ -115,14 +115,13 @@ def distinct_values(spark: SparkSession, raw_root: str) -> DataFrame:
     columns = (("source_channel", "leads"), ("event_name", "learning"), ("payment_status", "sales"))
     parts = []
     for column, dataset in columns:
-        for stage, df, value in (
-            ("raw", raw[dataset], F.col(column)),
-            ("raw_lower", raw[dataset], F.lower(F.col(column))),
-            ("silver", silver[dataset], F.col(column)),
-        ):
-            parts.append(
-                df.select(F.lit(column).alias("column_name"), F.lit(stage).alias("stage"), value.alias("value"))
-            )
+        seen = raw[dataset].select(F.col(column).alias("value")).distinct()
+        parts.append(seen.select(F.explode(F.array(
+            F.struct(F.lit("raw").alias("stage"), F.col("value")),
+            F.struct(F.lit("raw_lower").alias("stage"), F.lower("value").alias("value")),
+        )).alias("v")).select(F.lit(column).alias("column_name"), "v.stage", "v.value"))
+        parts.append(silver[dataset].select(
+            F.lit(column).alias("column_name"), F.lit("silver").alias("stage"), F.col(column).alias("value")))
     return _union_all(parts).distinct()
 
 

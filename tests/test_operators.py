@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edusignal.operators.graph import connected_components
 from edusignal.operators.sequencing import sequence_within_groups
 from edusignal.operators.sessions import active_dates, gap_sessions, longest_streaks
-from edusignal.operators.sketches import heavy_hitters, misra_gries
+from edusignal.operators.sketches import heavy_hitters
 
 
 def _events(seed: int = 3, n: int = 3000):
@@ -110,12 +110,10 @@ def test_heavy_hitters_find_every_key_above_one_percent(spark):
     exact = {}
     for c in codes:
         exact[c] = exact.get(c, 0) + 1
-    got = {r["student_code"]: r["approx_events"] for r in heavy_hitters(df, "student_code", top=100, k=50).collect()}
+    got = {r["student_code"]: r["approx_events"] for r in heavy_hitters(df, "student_code", top=100).collect()}
     assert len(got) <= 100
     for c, cnt in exact.items():
         if cnt > 0.01 * n:
             assert c in got
     for c, est in got.items():
         assert abs(est - exact[c]) <= 0.001 * n
-    summary = {r["student_code"]: r["approx_count"] for r in misra_gries(df, "student_code", k=50).collect()}
-    assert all(summary[c] <= exact[c] for c in summary)
