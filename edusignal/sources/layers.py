@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Relative folder of each Silver dataset and of each Gold table.
 SILVER_TABLES = {"leads": "leads", "learning": "learning_activity", "sales": "sales"}
@@ -35,19 +36,20 @@ def layer_path(root: str, layer: str, name: str) -> str:
 def committed_runs(spark: SparkSession, root: str) -> list[dict[str, str]]:
     """What the runs recorded under ``root`` wrote, newest first: table name to folder."""
     try:
-        records = spark.read.schema(_RUN).json(f"{root.rstrip('/')}/_runs/*").orderBy("number").collect()
+        records = spark.read.schema(_RUN).json(f"{root.rstrip('/')}/_runs/*").collect()
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         records = []
-    return [dict(r["tables"]) for r in reversed(records)]
+    return [dict(r["tables"]) for r in sorted(records, key=lambda r: r["number"], reverse=True)]
 
 
 def commit_run(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
     """Record under ``root`` that all ``tables`` of a run are complete."""
     number = len(committed_runs(spark, root)) + 1
     while True:
-        record = spark.createDataFrame([(number, tables)], _RUN).coalesce(1)
+        named = F.create_map(*[F.lit(text) for item in tables.items() for text in item])
+        record = spark.range(1, numPartitions=1).select(F.lit(number).alias("number"), named.alias("tables"))
         try:
             record.write.mode("errorifexists").json(f"{root.rstrip('/')}/_runs/{number:09d}")
             return
