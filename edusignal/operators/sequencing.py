@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edusignal.session import fresh_folder
+
 BUCKET_SECONDS = 60
 
 
@@ -41,3 +43,23 @@ def sequence_within_groups(df: DataFrame, group: str, time_col: str, tie_breaker
     on = F.col(group).eqNullSafe(F.col("_o_group")) & F.col("_bucket").eqNullSafe(F.col("_o_bucket"))
     joined = local.join(offsets, on, "inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(seq_col))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], number_col: str) -> DataFrame:
+    """Add ``number_col``: 1, 2, ... over the whole table in the order of the given columns,
+    all ascending with NULLs first.
+
+    The rows are spread over tasks by ranges of that order (copies of one row too), sorted
+    there and written once; a row's number is its place in its range after the sizes of the
+    ranges before it. Only those sizes, one per task, are ever in one place.
+    """
+    ranged = df.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*order, "_copy")
+    path = fresh_folder(df.sparkSession, "numbered-rows")
+    ranged.sortWithinPartitions(*order).drop("_copy").withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit(2**33 - 1))
+    return rows.join(F.broadcast(sizes), "_range").select(
+        *df.columns, (F.col("_before") + place + 1).cast("bigint").alias(number_col))

@@ -14,6 +14,8 @@ from edusignal.plans import (
     gold_sql,
     insights,
     insights_sql,
+    journeys,
+    journeys_sql,
     mappings,
     mappings_sql,
     quality,
@@ -120,6 +122,15 @@ CASES = {
     "lead_source_data_quality": (insights.lead_source_data_quality, insights_sql.LEAD_SOURCE_DATA_QUALITY_SQL),
     "repeat_purchase_rate": (insights.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
     "weekly_session_summary": (insights.weekly_session_summary, insights_sql.WEEKLY_SESSION_SUMMARY_SQL),
+    "lead_history": (journeys.lead_history, journeys_sql.LEAD_HISTORY_SQL),
+    "lead_to_first_activity_days": (journeys.lead_to_first_activity_days, journeys_sql.LEAD_TO_FIRST_ACTIVITY_DAYS_SQL),
+    "trial_to_paid_conversion": (journeys.trial_to_paid_conversion, journeys_sql.TRIAL_TO_PAID_CONVERSION_SQL),
+    "order_outcomes": (journeys.order_outcomes, journeys_sql.ORDER_OUTCOMES_SQL),
+    "purchase_activity_change": (journeys.purchase_activity_change, journeys_sql.PURCHASE_ACTIVITY_CHANGE_SQL),
+    "cohort_lifetime_value": (journeys.cohort_lifetime_value, journeys_sql.COHORT_LIFETIME_VALUE_SQL),
+    "monthly_student_snapshots": (journeys.monthly_student_snapshots, journeys_sql.MONTHLY_STUDENT_SNAPSHOTS_SQL),
+    "course_recommendations": (journeys.course_recommendations, journeys_sql.COURSE_RECOMMENDATIONS_SQL),
+    "ordered_learning_events": (journeys.ordered_learning_events, journeys_sql.ORDERED_LEARNING_EVENTS_SQL),
 }
 
 # Spark type -> DuckDB type name, for schema comparison.
