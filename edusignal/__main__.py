@@ -1,7 +1,7 @@
 """Command line for the refresh jobs.
 
     python -m edusignal refresh --raw RAW_ROOT --layers LAYER_ROOT [--stage all|silver|gold]
-                                [--raw-format parquet|csv] [--single-line]
+                                [--raw-format parquet|csv] [--single-line] [--gold GOLD_ROOT]
     python -m edusignal silver --raw RAW_ROOT --layers LAYER_ROOT [--dataset all|leads|learning|sales]
                                [--format parquet|csv]
     python -m edusignal export --raw RAW_ROOT --export EXPORT_ROOT
@@ -28,6 +28,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     full.add_argument("--raw-format", choices=("parquet", "csv"), default="parquet")
     full.add_argument("--single-line", action="store_true", help="CSV values hold no line breaks, so files can be split")
     full.add_argument("--layers", required=True)
+    full.add_argument("--gold", help="folder of the Gold table, if not that of the Silver tables")
     full.add_argument("--stage", choices=STAGES, default="all")
     silver = sub.add_parser("silver", help="one or all Silver tables")
     silver.add_argument("--raw", required=True)
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"edusignal-{args.command}").getOrCreate()
     if args.command == "refresh":
-        report = refresh.full_refresh(spark, args.raw, args.layers, args.stage, args.raw_format, not args.single_line)
+        report = refresh.full_refresh(spark, args.raw, args.layers, args.stage, args.raw_format, not args.single_line,
+                                      args.gold)
     elif args.command == "silver":
         report = refresh.silver_layer_refresh(spark, args.raw, args.layers, args.dataset, args.format)
     else:

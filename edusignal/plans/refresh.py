@@ -15,17 +15,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from edusignal.plans.gold import build_student_360
 from edusignal.plans.quality import quarantine_rows
-from edusignal.plans.silver import clean_leads, clean_learning_rows, clean_sales
+from edusignal.plans.silver import (
+    LEADS_COLUMNS,
+    LEARNING_COLUMNS,
+    SALES_COLUMNS,
+    clean_leads,
+    clean_learning_rows,
+    clean_sales,
+)
 from edusignal.session import fresh_folder, use_utc
 from edusignal.sources.layers import (
     GOLD_TABLES,
     SILVER_TABLES,
+    any_path,
     commit_run,
     committed_runs,
     csv_export,
@@ -33,11 +42,12 @@ from edusignal.sources.layers import (
     publish_table,
     read_published,
 )
-from edusignal.sources.raw import DATASETS, dataset_name, read_raw
+from edusignal.sources.raw import DATASETS, dataset_name, raw_schema, read_raw
 
 OUTPUT_FORMATS = ("parquet", "csv")
 STAGES = ("silver", "gold", "all")
 CLEANERS = {"leads": clean_leads, "learning": clean_learning_rows, "sales": clean_sales}
+SILVER_COLUMNS = {"leads": LEADS_COLUMNS, "learning": LEARNING_COLUMNS, "sales": SALES_COLUMNS}
 # Latest event time (epoch microseconds, NULL when empty) of each Silver learning
 # version written in this process, observed during its write; Gold built from that
 # version uses it instead of scanning the events a second time.
@@ -46,7 +56,7 @@ SILVER_ANCHORS: dict[str, object] = {}
 _REPORT = StructType([StructField("dataset", StringType(), False), StructField("rows_written", LongType(), False)])
 
 
-def _observed(df: DataFrame, extra: dict | None = None) -> tuple[DataFrame, Observation]:
+def observed_rows(df: DataFrame, extra: dict | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in (extra or {}).items()]]
     return df.observe(obs, *metrics), obs
@@ -62,13 +72,13 @@ def write_observed(df: DataFrame, path: str, run_id: str | None = None,
                    extra: dict | None = None) -> tuple[str, dict]:
     """Publish ``df`` and return its version folder and metrics gathered during the
     write itself (``rows`` plus any ``extra`` aggregate columns)."""
-    observed, obs = _observed(df, extra)
+    observed, obs = observed_rows(df, extra)
     version = publish_table(observed, path, run_id)
     return version, dict(obs.get)
 
 
 def export_counted(df: DataFrame, export_root: str, dataset: str) -> tuple[str, int]:
-    observed, obs = _observed(df)
+    observed, obs = observed_rows(df)
     path = csv_export(observed, export_root, dataset)
     return path, int(obs.get["rows"])
 
@@ -121,29 +131,45 @@ def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset:
     return out
 
 
+def read_silver(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """A Silver table that this library or any other program wrote, bound by column name.
+
+    A missing folder or column is an error; a folder without any file is an empty table.
+    """
+    try:
+        table = read_published(spark, path)
+    except FileNotFoundError as e:
+        cause = e.__cause__
+        unfinished = f"{path.rstrip('/')}/_versions/*"
+        if not isinstance(cause, AnalysisException) or cause.getCondition() != "UNABLE_TO_INFER_SCHEMA" or any_path(
+                spark, unfinished):
+            raise
+        table = CLEANERS[dataset](spark.createDataFrame([], raw_schema(dataset)))
+    missing = [c for c in SILVER_COLUMNS[dataset] if c not in table.columns]
+    if missing:
+        raise ValueError(f"Silver {dataset} under {path} lacks column(s): {', '.join(missing)}")
+    return table.select(*SILVER_COLUMNS[dataset])
+
+
 def refresh_gold(spark: SparkSession, layer_root: str, run_id: str | None = None,
-                 silver_versions: dict[str, str] | None = None) -> tuple[int, str]:
-    """Build student_360 from the Silver tables and publish it.
+                 silver_versions: dict[str, str] | None = None, gold_root: str | None = None) -> tuple[int, str]:
+    """Build student_360 from the Silver tables under ``layer_root`` and publish it, there
+    or under a ``gold_root`` of its own.
 
     ``silver_versions`` pins the exact Silver versions to read (those written by the
     same run); otherwise those of the newest finished Silver run are read, and ordinary
     Parquet folders where no run is recorded.
     """
     use_utc(spark)
-    tables = {}
     if silver_versions is None:
-        silver_versions = next(iter(committed_runs(spark, layer_root)), None)
-    for d in DATASETS:
-        if silver_versions and d in silver_versions:
-            tables[d] = spark.read.parquet(silver_versions[d])
-        else:
-            tables[d] = read_published(spark, layer_path(layer_root, "silver", d))
+        silver_versions = next(iter(committed_runs(spark, layer_root)), {})
+    tables = {d: read_silver(spark, silver_versions.get(d) or layer_path(layer_root, "silver", d), d) for d in DATASETS}
     anchor = None
-    if silver_versions and silver_versions.get("learning") in SILVER_ANCHORS:
+    if silver_versions.get("learning") in SILVER_ANCHORS:
         micros = SILVER_ANCHORS[silver_versions["learning"]]
         anchor = F.timestamp_micros(F.lit(micros).cast("bigint"))
     gold = build_student_360(tables["leads"], tables["learning"], tables["sales"], anchor=anchor)
-    version, rows = write_counted(gold, layer_path(layer_root, "gold", "student_360"), run_id)
+    version, rows = write_counted(gold, layer_path(gold_root or layer_root, "gold", "student_360"), run_id)
     return rows, version
 
 
@@ -198,8 +224,12 @@ def student_360_gold_refresh(spark: SparkSession, raw_root: str, layer_root: str
 
 
 def run_full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str, stage: str = "all",
-                     raw_format: str = "parquet", multi_line: bool = True) -> list[tuple[str, int]]:
-    """Silver for all three datasets, then Gold from exactly those Silver versions."""
+                     raw_format: str = "parquet", multi_line: bool = True,
+                     gold_root: str | None = None) -> list[tuple[str, int]]:
+    """Silver for all three datasets, then Gold from exactly those Silver versions.
+
+    Gold goes under ``gold_root`` where one is given, else beside the Silver tables.
+    """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected silver, gold or all")
     run_id = uuid.uuid4().hex
@@ -211,17 +241,17 @@ def run_full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str,
         report += [(SILVER_TABLES[d], n) for d, n, _ in written]
         versions = {d: loc for d, _, loc in written}
     if stage in ("gold", "all"):
-        rows, _ = refresh_gold(spark, layer_root, run_id, versions)
+        rows, _ = refresh_gold(spark, layer_root, run_id, versions, gold_root)
         report.append((GOLD_TABLES["student_360"], rows))
     return report
 
 
 def full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str | None = None, stage: str = "all",
-                 raw_format: str = "parquet", multi_line: bool = True) -> DataFrame:
+                 raw_format: str = "parquet", multi_line: bool = True, gold_root: str | None = None) -> DataFrame:
     """Whole refresh; one row per written table (leads, learning_activity, sales,
     student_360) with rows written. Raw tables are Parquet or header CSV."""
     root = layer_root or fresh_folder(spark, "layers")
-    report = run_full_refresh(spark, raw_root, root, stage, raw_format, multi_line)
+    report = run_full_refresh(spark, raw_root, root, stage, raw_format, multi_line, gold_root)
     return _report(spark, report, name="table_name")
 
 

@@ -10,6 +10,7 @@ nor tables of two runs, and publishing never deletes anything.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,17 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{tables[name]}"
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    try:
+        spark.read.text(pattern)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def committed_runs(spark: SparkSession, root: str) -> list[dict[str, str]]:
     """What the runs recorded under ``root`` wrote, newest first: table name to folder."""
     try:
@@ -59,10 +71,13 @@ def commit_run(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
             number += 1
 
 
-def write_version(df: DataFrame, path: str, run_id: str | None = None) -> str:
-    """Write ``df`` to a new version folder of the table at ``path``, not yet committed."""
+def write_version(df: DataFrame, path: str, run_id: str | None = None, folders_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to a new version folder of the table at ``path``, not yet committed.
+
+    ``folders_by`` names columns whose values get folders of their own in it.
+    """
     target = f"{path.rstrip('/')}/_versions/{run_id or uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.partitionBy(*folders_by).mode("errorifexists").parquet(target)
     return target
 
 

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 
 from edusignal.plans import (
+    corrections,
+    corrections_sql,
     gold,
     gold_sql,
     insights,
@@ -122,6 +124,7 @@ CASES = {
     "lead_source_data_quality": (insights.lead_source_data_quality, insights_sql.LEAD_SOURCE_DATA_QUALITY_SQL),
     "repeat_purchase_rate": (insights.repeat_purchase_rate, insights_sql.REPEAT_PURCHASE_RATE_SQL),
     "weekly_session_summary": (insights.weekly_session_summary, insights_sql.WEEKLY_SESSION_SUMMARY_SQL),
+    "quarantine_replay": (corrections.quarantine_replay, corrections_sql.QUARANTINE_REPLAY_SQL),
     "lead_history": (journeys.lead_history, journeys_sql.LEAD_HISTORY_SQL),
     "lead_to_first_activity_days": (journeys.lead_to_first_activity_days, journeys_sql.LEAD_TO_FIRST_ACTIVITY_DAYS_SQL),
     "trial_to_paid_conversion": (journeys.trial_to_paid_conversion, journeys_sql.TRIAL_TO_PAID_CONVERSION_SQL),
