@@ -34,36 +34,39 @@ _REGEX_SPECIAL = set(".^$*+?()[]{}|\\")
 
 def format_shape(fmt: str) -> str:
     """Regex of the text shape a strict pattern accepts: each run of pattern letters
-    becomes that many ASCII digits, other characters stand for themselves."""
+    becomes that many ASCII digits, other characters stand for themselves. There is no
+    year 0."""
     out, i = [], 0
     while i < len(fmt):
         j = i
         while j < len(fmt) and fmt[j] == fmt[i]:
             j += 1
         run = fmt[i:j]
-        out.append(f"[0-9]{{{len(run)}}}" if run[0].isalpha() else "".join(
+        out.append(("(?!0000)" if run == "yyyy" else "") + f"[0-9]{{{len(run)}}}" if run[0].isalpha() else "".join(
             f"\\{ch}" if ch in _REGEX_SPECIAL else ch for ch in run))
         i = j
     return "^" + "".join(out) + r"\z"
 
 
-def strict_format(text: Column, fmt: str) -> Column:
-    """``text`` read with ``fmt`` when it has the pattern's exact shape, else NULL.
+def in_standard_form(text: Column, fmt: str) -> Column:
+    """Text of the pattern ``fmt`` rearranged to year, month, day and time."""
+    def part(letters: str) -> Column:
+        return F.substring(text, fmt.index(letters) + 1, len(letters))
 
-    The shape check is a cheap filter in front of the parser: text of another shape
-    can never parse, and skipping it avoids the parser's costly failure path.
-    """
-    return F.when(text.rlike(format_shape(fmt)), F.try_to_timestamp(text, F.lit(fmt)))
+    return F.concat(part("yyyy"), F.lit("-"), part("MM"), F.lit("-"), part("dd"), F.lit(" "), part("HH:mm"))
 
 
 def parse_strict_timestamp(c: ColumnOrName, slash_format: str = LEAD_SLASH_FORMAT) -> Column:
     """Space-trimmed text read as ``yyyy-MM-dd HH:mm:ss``, else ``slash_format``.
 
     Each field needs its full width and the whole text must match, so ISO ``T``
-    forms, date-only text, fractions and impossible dates give NULL.
+    forms, date-only text, fractions and impossible dates (year 0 too) give NULL.
+    Once the shape is known, Spark's own cast reads the time, faster than a pattern.
     """
     text = F.trim(as_col(c))
-    return F.coalesce(strict_format(text, STANDARD_FORMAT), strict_format(text, slash_format))
+    standard = F.when(text.rlike(format_shape(STANDARD_FORMAT)), text).when(
+        text.rlike(format_shape(slash_format)), in_standard_form(text, slash_format))
+    return standard.try_cast("timestamp")
 
 
 def canonical_timestamp_text(c: ColumnOrName, slash_format: str = LEAD_SLASH_FORMAT) -> Column:

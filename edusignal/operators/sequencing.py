@@ -23,20 +23,26 @@ BUCKET_SECONDS = 60
 
 
 def sequence_within_groups(df: DataFrame, group: str, time_col: str, tie_breakers: Sequence[Column] = (),
-                           seq_col: str = "seq", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                           seq_col: str = "seq", bucket_seconds: int = BUCKET_SECONDS,
+                           needs: Column | None = None) -> DataFrame:
     """Add ``seq_col`` (1-based, bigint): each group's rows ordered by ``time_col``
     ascending (NULL times last), then ``tie_breakers``.
 
+    With ``needs``, groups in which no row meets that condition are left out. The buckets'
+    counts carry it, so no row is joined for it a second time.
+
     Rows tied on the group, the time and every tie breaker must be interchangeable
     (equal in every output column) for the numbering to be deterministic.
     """
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
     in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(time_col).asc_nulls_last(), *tie_breakers)
     local = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(in_bucket))
-    counts = local.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(group, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.lit(True) if needs is None else needs).alias("_met"))
+    counts = counts.withColumn("_met", F.max("_met").over(Window.partitionBy(group)))
     before = Window.partitionBy(group).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = counts.where("_met").select(
         F.col(group).alias("_o_group"), F.col("_bucket").alias("_o_bucket"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )

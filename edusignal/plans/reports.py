@@ -96,11 +96,14 @@ def top_priority_leads_per_school(spark: SparkSession, raw_root: str, top: int =
 def paying_inactive_students(spark: SparkSession, raw_root: str) -> DataFrame:
     """Paying students with no event in the last 30 days, with their last event time."""
     leads, learning, sales = silver_tables(spark, raw_root)
-    gold = build_student_360(leads, learning, sales)
-    quiet = gold.where(F.col("is_paying_student") & (F.col("events_last_30d") == 0))
+    quiet_since = rollups.anchor_value(learning) - F.make_dt_interval(hours=F.lit(rollups.WINDOW_30D_HOURS))
+    paying = leads.select("student_code").join(rollups.revenue_rollup(rollups.paid_orders(sales)), "student_code")
     last_event = learning.groupBy("student_code").agg(F.max("event_time").alias("last_event_at"))
-    return quiet.join(last_event, "student_code", "left").select(
-        "student_code", "total_revenue", "last_purchase_at", "last_event_at"
+    return paying.join(last_event, "student_code", "left").where(
+        F.col("last_event_at").isNull() | (F.col("last_event_at") <= quiet_since)
+    ).select(
+        "student_code", F.coalesce("total_revenue", F.lit(0).cast("decimal(22,2)")).alias("total_revenue"),
+        "last_purchase_at", "last_event_at",
     )
 
 
@@ -281,21 +284,20 @@ def first_touch_channel_revenue(spark: SparkSession, raw_root: str) -> DataFrame
 def student_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each lead's lead record, learning events and successful orders in time order."""
     leads, learning, sales = silver_tables(spark, raw_root)
-    codes = leads.select("student_code")
     null_amount = F.lit(None).cast("decimal(12,2)")
     rows = (
         leads.select("student_code", F.lit("lead").alias("kind"), F.col("lead_created_at").alias("at"),
                      F.col("source_channel").alias("detail"), null_amount.alias("amount"))
-        .unionByName(learning.join(codes, "student_code", "left_semi").select(
+        .unionByName(learning.select(
             "student_code", F.lit("learning").alias("kind"), F.col("event_time").alias("at"),
             F.col("event_name").alias("detail"), null_amount.alias("amount")))
-        .unionByName(sales.join(codes, "student_code", "left_semi").select(
+        .unionByName(sales.select(
             "student_code", F.lit("sale").alias("kind"), F.col("order_date").alias("at"),
             F.col("product_name").alias("detail"), F.col("amount")))
     )
     kind_rank = F.when(F.col("kind") == "lead", 0).when(F.col("kind") == "learning", 1).otherwise(2)
     tie_breakers = [kind_rank.asc(), F.col("detail").asc_nulls_last(), F.col("amount").asc_nulls_last()]
-    numbered = sequence_within_groups(rows, "student_code", "at", tie_breakers)
+    numbered = sequence_within_groups(rows, "student_code", "at", tie_breakers, needs=F.col("kind") == "lead")
     return numbered.select("student_code", "seq", "kind", "at", "detail", "amount")
 
 

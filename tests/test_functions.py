@@ -72,12 +72,13 @@ def test_event_names(spark):
 def test_strict_timestamps(spark):
     values = ["2024-03-04 10:00:00", " 2024-03-04 10:00:00 ", "03/04/2024 10:00", "2024-03-04",
               "2024-03-04T10:00:00", "2024-03-04 10:00:00.123", "3/4/2024 10:00", "31/02/2024 10:00",
-              "05/03/2024 09:00:00", "unknown", "", None]
+              "05/03/2024 09:00:00", "unknown", "0000-01-01 10:00:00", "01/01/0000 10:00", "2023-02-29 10:00:00",
+              "2024-03-04 24:00:00", "2024-03-04 10:60:00", "2024-00-04 10:00:00", "", None]
     lead = _map(spark, lambda c: parse_strict_timestamp(c, LEAD_SLASH_FORMAT), values)
     event = _map(spark, lambda c: parse_strict_timestamp(c, EVENT_SLASH_FORMAT), values)
     t = dt.datetime
-    assert lead == [t(2024, 3, 4, 10), t(2024, 3, 4, 10), t(2024, 4, 3, 10)] + [None] * 9
-    assert event == [t(2024, 3, 4, 10), t(2024, 3, 4, 10), t(2024, 3, 4, 10)] + [None] * 9
+    assert lead == [t(2024, 3, 4, 10), t(2024, 3, 4, 10), t(2024, 4, 3, 10)] + [None] * 15
+    assert event == [t(2024, 3, 4, 10), t(2024, 3, 4, 10), t(2024, 3, 4, 10)] + [None] * 15
 
 
 def test_canonical_text_is_a_fixed_point(spark):
