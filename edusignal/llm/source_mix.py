@@ -108,10 +108,13 @@ def mix_sources(
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a document taken twice and a half
     stands there three times, the last time with its first words only, joined by blanks.
+
+    Rows that share id, source and length can't be told apart; all get the largest share
+    of any of them.
     """
     plan = mix_sources(docs, **options).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-        F.col("taken").alias("_taken")).where("_taken > 0").dropDuplicates(["_id", "_source", "_size"])
+        F.col("taken").alias("_taken")).groupBy("_id", "_source", "_size").agg(F.max("_taken").alias("_taken")).where("_taken > 0")
     rows = docs.withColumn("_words", word_count("text")).join(
         plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
         & (F.col("_words") == F.col("_size")))

@@ -181,6 +181,15 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     assert sum(len(words(r.text)) for r in mixed.collect()) == sum(r.taken for r in got)
 
 
+def test_rows_that_cannot_be_told_apart_are_mixed_alike(spark):
+    docs = frame(spark, [(1, "a b c d", "en", "a"), (1, "e f g h", "en", "a"), (2, prose(random.Random(1), 40), "en", "b")])
+    most = max(r.taken for r in mix_sources(docs, block_words=1).where("doc_id = 1").collect())
+    sizes = collections.Counter()
+    for r in apply_mix(docs, block_words=1).where("doc_id = 1").collect():
+        sizes[words(r.text)[0]] += len(words(r.text))
+    assert most > 0 and sizes == {"a": most, "e": most}
+
+
 def labelled(spark, texts, label):
     rows = [(i, t, "en", "a") for i, t in enumerate(texts)]
     other = "toxic" if label == "quality" else "quality"
