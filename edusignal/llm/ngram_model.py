@@ -1,14 +1,16 @@
 """Score documents with an n-gram language model learned from the corpus.
 
-Documents are dealt into blocks. A block counts its n-grams and sends them, packed, to
+Documents are dealt into blocks. A block counts all its n-grams and sends them, packed, to
 buckets by hash; a bucket adds the counts of all blocks and returns to each the totals it
 asked for. With them a block builds the part of the model that its own documents need: a
 trie whose levels hold, for every context, the words that follow it, as Elias-Fano coded
 numbers with quantised probabilities. No task or driver holds the whole model.
 
-Words take their share of the corpus, smoothed. A longer n-gram counts where a block has it
-at least twice, each time less one; what that takes from a context goes to the shorter
-n-grams (absolute discounting), so the probabilities after a context never exceed one.
+Words take their share of the corpus, smoothed. A longer n-gram takes its count in the whole
+corpus less one; what that leaves of a context goes to the shorter n-grams (absolute
+discounting), so the probabilities after a context never exceed one. Buckets first add up,
+for every context, the discounted counts of what follows it, so a common context is summed
+by many tasks. Scores don't depend on how documents are dealt.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from edusignal.llm.words import Words, batches, mix
 ORDER = 3
 # Added to the count of every word, and of one unknown word.
 SMOOTHING = 0.1
-# Characters of text per block, and per bucket of n-grams.
-BLOCK_CHARACTERS, BUCKET_CHARACTERS = 8_000_000, 16_000_000
+# Characters of text per block; there is a bucket of n-grams for every two blocks.
+BLOCK_CHARACTERS = 8_000_000
 # The end of a text is a token of its own, and the context of a first word.
 END = np.uint64(1)
 # Logarithms are kept in steps of 1/8192 and down to -8.
@@ -64,12 +66,8 @@ class Block:
         for k in range(1, order):
             known = np.flatnonzero(context >= 0)
             pairs, n = np.unique(context[known] * len(words) + word[known], return_inverse=True)
-            # An n-gram that stands here once tells nothing beyond its shorter ones.
-            twice = np.bincount(n, minlength=len(pairs)) > 1
-            place = np.where(twice, np.cumsum(twice) - 1, -1)
-            pairs = pairs[twice]
             ends = np.full(len(word), -1, dtype=np.int64)
-            ends[known] = place[n]
+            ends[known] = n
             above, last = pairs // len(words), pairs % len(words)
             hashes = mix(hashes[above] * np.uint64(0x9E3779B97F4A7C15) + words[last] + np.uint64(k))
             self.grams.append((hashes, above, last, ends))
@@ -77,16 +75,32 @@ class Block:
             context[starts] = -1
 
     def counts(self, learn: np.ndarray) -> list[np.ndarray]:
-        """Per level an array of rows (count, discounted count, discounted counts below)."""
-        weights, out = learn[self.doc].astype(float), []
-        for k, (hashes, above, _, ends) in enumerate(self.grams):
-            known = ends >= 0
-            n = np.bincount(ends[known], weights[known], len(hashes)).astype(np.int64)
-            less = np.maximum(n - 1, 0)
-            out.append(np.stack([n, less, np.zeros_like(n)]))
-            if k:
-                out[k - 1][2] = np.bincount(above, less, out[k - 1].shape[1])
-        return out
+        """Per level how often each n-gram stands in the learned texts."""
+        weights = learn[self.doc].astype(float)
+        return [np.bincount(ends[ends >= 0], weights[ends >= 0], len(hashes)) for hashes, _, _, ends in self.grams]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all lowest bytes first: small numbers then compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def added(hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, the first place of each, which of them each row has, and their sums."""
+    found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    return found, first, place, np.bincount(place, numbers, len(found)).astype(np.int64)
+
+
+def joined(parts: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), dtype=np.uint64)
+
+
+def numbers_of(parts: pd.Series) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.int64), *map(unpacked, parts)])
 
 
 def bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +137,11 @@ def restored(codes: np.ndarray) -> np.ndarray:
 
 
 def score_block(block: Block, totals: list[np.ndarray], tokens: int, distinct: int) -> dict[str, np.ndarray]:
-    """Known words, base score and model score of each text of a block."""
+    """Known words, base score and model score of each text of a block.
+
+    ``totals`` has per level the corpus counts of the block's n-grams, and the discounted
+    counts of all that follows each of them.
+    """
     word = block.grams[0][3]
     base = (totals[0][0] + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))
     chance = base[word]
@@ -132,10 +150,11 @@ def score_block(block: Block, totals: list[np.ndarray], tokens: int, distinct: i
     contexts[starts] = word[starts + block.sizes - 1]
     for k in range(1, len(block.grams)):
         _, above, last, ends = block.grams[k]
-        count, _, below = totals[k - 1]
+        count, below = totals[k - 1]
         left = restored(quantised(1 - below / np.maximum(count, 1)))
-        listed = totals[k][1] > 0
-        level = Level(above[listed], last[listed], len(base), len(count), totals[k][1][listed] / count[above[listed]])
+        # An n-gram that stands once in the corpus tells nothing beyond its shorter ones.
+        listed = totals[k][0] > 1
+        level = Level(above[listed], last[listed], len(base), len(count), (totals[k][0][listed] - 1) / count[above[listed]])
         own = level.share(above, last)
         known = contexts >= 0
         chance[known] *= left[contexts[known]]
@@ -148,7 +167,8 @@ def score_block(block: Block, totals: list[np.ndarray], tokens: int, distinct: i
             "score": np.bincount(block.doc, np.log10(np.minimum(chance, 1)), size)}
 
 
-def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER) -> DataFrame:
+def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
+                    block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """Score all documents with a model of those whose column ``learn`` is true.
 
     Columns: doc_id, learn, n_tokens (words and one end), n_known (tokens that the learned
@@ -158,7 +178,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER) -
     has the probability of an unknown word.
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks, buckets = (max(1, math.ceil(total / n)) for n in (BLOCK_CHARACTERS, BUCKET_CHARACTERS))
+    blocks, buckets = (max(1, math.ceil(total / n)) for n in (block_characters, 2 * block_characters))
     dealt = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
                         F.coalesce(F.col(learn), F.lit(False)).alias("learn")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
@@ -166,30 +186,43 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER) -
     def count(group: pd.DataFrame) -> pd.DataFrame:
         block, rows = Block(list(group["text"]), order), []
         for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
-            hashes = block.grams[k][0]
+            hashes, above, *_ = block.grams[k]
+            contexts = block.grams[k - 1][0][above] if k else hashes[:0]
             sort, ends = bucket_order(hashes, buckets)
             for b in range(buckets):
                 part = sort[ends[b] : ends[b + 1]]
-                rows.append((group["block"].iat[0], b, k, hashes[part].tobytes(), counts[:, part].astype("<u4").tobytes()))
-        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "counts"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.frombuffer(h, dtype=np.uint64) for h in group["hashes"]]
-        counts = np.concatenate([np.frombuffer(c, dtype="<u4").reshape(3, -1) for c in group["counts"]], axis=1)
-        found, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        sums = np.stack([np.bincount(place, c, len(found)) for c in counts])
-        ends = np.cumsum([0, *map(len, hashes)])
+                rows.append((group["block"].iat[0], b, k, hashes[part].tobytes(), contexts[part].tobytes() if k else b"",
+                             packed(counts[part])))
+        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts"])
+
+    def discount(group: pd.DataFrame) -> pd.DataFrame:
+        level, rows = group["level"].iat[0], []
+        if level:
+            _, first, _, sums = added(joined(group["hashes"]), numbers_of(group["counts"]))
+            twice = sums > 1
+            contexts, _, _, less = added(joined(group["contexts"])[first[twice]], sums[twice] - 1)
+            sort, ends = bucket_order(contexts, buckets)
+            parts = [(b, sort[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
+            rows = [(b, level - 1, contexts[part].tobytes(), packed(less[part])) for b, part in parts]
+        return pd.DataFrame(rows, columns=["bucket", "level", "contexts", "less"])
+
+    def add(group: pd.DataFrame, followers: pd.DataFrame) -> pd.DataFrame:
+        found, _, place, sums = added(joined(group["hashes"]), numbers_of(group["counts"]))
+        below = np.bincount(np.searchsorted(found, joined(followers["contexts"])), numbers_of(followers["less"]),
+                            len(found)).astype(np.int64)
+        ends = np.cumsum([0, *(len(h) // 8 for h in group["hashes"])])
+        parts = [place[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         return group[["block", "bucket", "level"]].assign(
-            sums=[sums[:, place[a:b]].astype("<u8").tobytes() for a, b in zip(ends, ends[1:], strict=False)],
-            tokens=int(sums[0].sum()), distinct=int((sums[0] > 0).sum()))
+            sums=[packed(sums[p]) for p in parts], below=[packed(below[p]) for p in parts],
+            tokens=int(sums.sum()), distinct=int((sums > 0).sum()))
 
     def score(group: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         block, totals = Block(list(group["text"]), order), []
         for k, (hashes, *_) in enumerate(block.grams):
             level = sums[sums["level"] == k].sort_values("bucket")
             sort, _ = bucket_order(hashes, buckets)
-            values = np.zeros((3, len(hashes)), dtype=np.int64)
-            values[:, sort] = np.concatenate([np.frombuffer(s, dtype="<u8").reshape(3, -1) for s in level["sums"]], axis=1)
+            values = np.zeros((2, len(hashes)), dtype=np.int64)
+            values[:, sort] = numbers_of(level["sums"]), numbers_of(level["below"])
             totals.append(values)
         words = sums[sums["level"] == 0]
         tokens, distinct = int(words["tokens"].sum()), int(words["distinct"].sum())
@@ -197,9 +230,10 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER) -
                              **score_block(block, totals, tokens, distinct), "train_tokens": tokens})
 
     asked = dealt.groupBy("block").applyInPandas(
-        count, "block long, bucket long, level int, hashes binary, counts binary")
-    answers = asked.groupBy("bucket", "level").applyInPandas(
-        add, "block long, bucket long, level int, sums binary, tokens long, distinct long")
+        count, "block long, bucket long, level int, hashes binary, contexts binary, counts binary").groupBy("bucket", "level")
+    followers = asked.applyInPandas(discount, "bucket long, level int, contexts binary, less binary")
+    answers = asked.cogroup(followers.groupBy("bucket", "level")).applyInPandas(
+        add, "block long, bucket long, level int, sums binary, below binary, tokens long, distinct long")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

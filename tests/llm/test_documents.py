@@ -160,6 +160,30 @@ def test_language_model_counts_and_beats_word_counts_on_repeated_passages(spark,
     assert all(r.score > 0.7 * r.base_score for r in near_copies)
 
 
+def test_language_model_counts_n_grams_over_all_blocks(spark, odd_rows):
+    docs = frame(spark, odd_rows).where("doc_id is not null").withColumn("learn", F.col("doc_id") % 10 != 0)
+    texts = [(i, [None, *words(t), None]) for i, t, *_ in odd_rows if i is not None]
+    counts, below = collections.Counter(), collections.Counter()
+    for i, t in texts:
+        if i % 10:
+            counts.update(tuple(t[k:k + n]) for n in (1, 2, 3) for k in range(n == 1, len(t) - n + 1))
+    for gram, n in counts.items():
+        below[gram[:-1]] += n - 1
+    total, distinct = (f(n for g, n in counts.items() if len(g) == 1) for f in (sum, lambda x: len(list(x))))
+    want = collections.defaultdict(float)
+    for i, t in set((i, tuple(t)) for i, t in texts):
+        for k in range(1, len(t)):
+            chance = (counts[t[k:k + 1]] + 0.1) / (total + 0.1 * (distinct + 1))
+            for context in (t[k - 1:k], t[k - 2:k] if k > 1 else ()):
+                if context and counts[context]:
+                    chance *= 1 - below[context] / counts[context]
+                    chance += max(counts[(*context, t[k])] - 1, 0) / counts[context]
+            want[i] += math.log10(chance)
+    for size in (10_000_000, 3000):
+        got = {r.doc_id: r.score for r in score_documents(docs, block_characters=size).collect()}
+        assert got == pytest.approx(dict(want), rel=1e-3, abs=1e-3)
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 200)) if i % 9 else None, "en", rng.choice(["a", "b", "b", "b", "b", None])) for i in range(300)]
