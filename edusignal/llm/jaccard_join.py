@@ -9,8 +9,8 @@ others are opened and their documents compared.
 
 Shingles that many documents share stand last in the order, so a common passage brings
 documents together only where it makes up most of them. Groups stay small: a large one is
-split into blocks. The links reported connect all that belongs together but don't list
-every pair.
+split into blocks. A task adds up how many links each document has and reports which ones
+belong together, not the pairs themselves.
 """
 
 from __future__ import annotations
@@ -51,6 +51,10 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(hashes[w.first[i] : w.first[i + 1]], words))
 
 
+def set_digest(shingles: bytes) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def least_overlap(percent: int) -> int:
     """Shingles that two groups must share to be opened. Different sets that reach a
     threshold t have at least t / (1 - t) shingles in common."""
@@ -124,7 +128,7 @@ def shingle_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
                 early = common[: len(order)]
                 copied = 3 * early.sum() >= len(early) > 0
                 label = s[common][:1].view(np.int64)[0] if copied else order[0] if len(s) else None
-                rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, label, order))
+                rows.append((len(s), set_digest(s.tobytes()) if len(s) else None, label, order))
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "label", "first"]).astype({"label": "Int64"})
             out.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
             yield out
@@ -246,22 +250,28 @@ def deal_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the documents of every pair of groups; (a, a) compares a group's own."""
+    """Compare the documents of every pair of groups; (a, a) compares a group's own.
+
+    Columns: digest (of a set with links), links (documents with another set that it is
+    linked to, in these groups), a and b (its node and one that it belongs together with).
+    """
     dealt = deal_pairs(members, pairs)
     wanted = stored(dealt.select("bucket", F.explode(F.array("a", "b")).alias("group")).distinct().join(
-        members.select("group", "node"), "group"), "opened-groups")
+        members.select("group", "node", "digest", "copies"), "group"), "opened-groups")
     bits = bit_table(wanted, "node")
 
     def rebuild(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             part = part[marked(bits, part["doc_id"].to_numpy(dtype=np.int64))]
-            yield pd.DataFrame({"node": part["doc_id"], "shingles": [
-                s.tobytes() for s in shingle_sets(list(part["text"]), words)]})
+            sets = [s.tobytes() for s in shingle_sets(list(part["text"]), words)]
+            yield pd.DataFrame({"node": part["doc_id"], "digest": [set_digest(s) for s in sets], "shingles": sets})
 
     def compare(rows: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("group")
-        ids, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
-        sets, labels = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], np.arange(len(ids))
+        # A set is in one group only, but repeated rows of a document bring it several times.
+        rows = rows.drop_duplicates("digest").sort_values("group")
+        ids, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+        labels, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
         groups, starts = np.unique(rows["group"].to_numpy(), return_index=True)
         ends = np.append(starts[1:], len(rows))
         at_a, at_b = (np.searchsorted(groups, opened[c].to_numpy()) for c in ("a", "b"))
@@ -269,52 +279,57 @@ def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: in
             both = np.arange(starts[a], ends[a])
             split = None if a == b else len(both)
             both = both if a == b else np.append(both, np.arange(starts[b], ends[b]))
-            found = labels[place[both]]
-            if found.min() < found.max():
-                i, j = linked_rows([sets[k] for k in both], split, percent)
-                labels = join_labels(labels, place[both[i]], place[both[j]]) if len(i) else labels
-        tied = labels != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[tied], "b": ids[labels[tied]]})
+            i, j = (both[k] for k in linked_rows([sets[k] for k in both], split, percent))
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            if (labels[i] != labels[j]).any():
+                labels = join_labels(labels, i, j)
+        found = links > 0
+        return pd.DataFrame({"digest": rows["digest"][found], "links": links[found], "a": ids[found], "b": ids[labels[found]]})
 
     sets = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        rebuild, "node long, shingles binary")
-    return wanted.join(sets, "node").groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInPandas(
-        compare, "a long, b long")
+        rebuild, "node long, digest binary, shingles binary")
+    return wanted.join(sets, ["node", "digest"]).groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInPandas(
+        compare, "digest binary, links long, a long, b long")
 
 
 def join_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent``.
 
     Columns: doc_id, n_shingles (distinct runs of ``words`` words; a shorter text is one),
-    component_id (smallest doc_id reachable by links, itself included), n_links (links
-    kept at the document's set; enough to connect it, not all). One row per input row.
-    A text that is missing, empty or without words has no shingles and no links. Rows with
-    one id count as one document. A row without id has no component.
+    component_id (smallest doc_id reachable by links, itself included), n_links (other
+    documents that reach the threshold with this text, exact copies included). One row per
+    input row. A text that is missing, empty or without words has no shingles and no links.
+    Rows with one id count as one document; for n_links, once per different text. A row
+    without id has no component and counts for no other row's links.
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     # About one shingle per six characters, of which less than a fifth enter the matrix.
     buckets = max(4, math.ceil(total / 30 / BUCKET_SHINGLES))
     frequent = bit_table(frequent_shingles(docs, words, percent, buckets), "shingle")
     rows = stored(shingle_rows(docs, words, percent, frequent), "shingle-rows")
-    sets = stored(rows.where("doc_id is not null and n_shingles > 0").groupBy("digest").agg(
+    filled = rows.where("doc_id is not null and n_shingles > 0")
+    copies = filled.select("digest", "doc_id").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+    sets = stored(filled.groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("label").alias("label"),
-        F.first("first").alias("first")), "shingle-sets")
+        F.first("first").alias("first")).join(copies, "digest"), "shingle-sets")
     weight = F.greatest("n_shingles", F.lit(100))
     large = sets.groupBy("label").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks")).where("blocks > 1")
     block = F.coalesce(F.pmod(F.xxhash64("node"), F.col("blocks")), F.lit(0))
     members = stored(sets.join(large, "label", "left").select(
-        "node", "n_shingles", "first", F.xxhash64("label", block).alias("group")), "shingle-groups")
+        "node", "digest", "copies", "n_shingles", "first", F.xxhash64("label", block).alias("group")), "shingle-groups")
     own = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         F.col("group").alias("a"), F.col("group").alias("b"))
     pairs = stored(matching_groups(members, buckets, percent).union(own), "group-pairs")
     links = stored(open_groups(docs, members, pairs, words, percent), "document-links")
     parts = link_components(links, "a", "b").withColumnRenamed("component", "part")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    known = sets.select("digest", "node").join(parts, "node", "left").join(degree, "node", "left")
+    degree = links.groupBy("digest").agg(F.sum("links").alias("degree"))
+    known = sets.select("digest", "node", "copies").join(parts, "node", "left").join(degree, "digest", "left").withColumn(
+        "near", F.coalesce("degree", F.lit(0)) + F.col("copies"))
     return rows.select("doc_id", "n_shingles", "digest").join(known, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("part", "node", "doc_id")).alias("component_id"),
-        F.coalesce("degree", F.lit(0)).cast("bigint").alias("n_links"))
+        F.coalesce(F.col("near") - F.col("doc_id").isNotNull().cast("int"), F.lit(0)).cast("bigint").alias("n_links"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

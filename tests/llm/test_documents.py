@@ -86,6 +86,17 @@ def test_jaccard_join_finds_the_components_of_all_pairs(spark, odd_rows, size, p
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_jaccard_join_counts_all_links_of_a_document(spark, odd_rows):
+    sets = {}
+    for i, text, *_ in odd_rows:
+        w = words(text)
+        sets[i] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+    want = {i: sum(j is not None and i != j and bool(s) and 100 * len(s & t) >= 85 * len(s | t) for j, t in sets.items())
+            for i, s in sets.items()}
+    assert {r.doc_id: r.n_links for r in join_documents(frame(spark, odd_rows), 4, 85).collect()} == want
+    assert want[9] > 10
+
+
 def test_drop_copies_keeps_one_of_each_component(spark, odd_rows):
     docs = frame(spark, odd_rows)
     kept = drop_copies(docs, 5, 80)
