@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edusignal.llm.storage import read_table, stored
+from edusignal.session import shared_root
 
 RULES = (
     ("allow", "org/"),
@@ -23,6 +24,8 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+# Steps of trust between two checkpoints, where it is also seen whether scores still change.
+STEPS = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -77,20 +80,27 @@ def host_flows(pages: DataFrame) -> DataFrame:
     ).union(links.join(back, "b").select(F.lit("distrust"), "b", "a", F.col("n") / F.col("total")))
 
 
-def propagate(flows: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 8) -> DataFrame:
-    """Score of each (kind, host) after so many steps; each step returns to the seeds with
-    a chance of 1 - damping. What is still on its way then is below damping**steps."""
+def propagate(flows: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """Score of each (kind, host) that a seed reaches; each step returns to the seeds with a
+    chance of 1 - damping. Steps go on until no host's score grows by more than
+    ``tolerance`` of itself, so hosts far from every seed get theirs too."""
+    shared_root(flows.sparkSession)
     restart = seeds.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-    scores = seeds.select("kind", "host", "score")
-    for _ in range(steps):
-        moved = flows.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", "host", (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-    return scores
+    scores = restart
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS):
+            moved = flows.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+                "kind", "host", (F.col("score") * F.col("share") * damping).alias("score"))
+            scores = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        grown = F.col("score") - F.coalesce("before", F.lit(0.0)) > tolerance * F.col("score")
+        if scores.join(before, ["kind", "host"], "left").where(grown).isEmpty():
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5, damping: float = 0.85,
-               steps: int = 8) -> DataFrame:
+               tolerance: float = 1e-6) -> DataFrame:
     """A verdict for every page.
 
     Columns: page_id, host, path, rule (the one that decided, or null), verdict (allow or
@@ -111,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5, dampi
                                                      1 - F.col("allowed"))).alias("kind", "score")).where("score > 0"),
         "host-seeds")
     flows = stored(host_flows(pages), "host-flows")
-    scores = propagate(flows, seeds, damping, steps).groupBy("host").agg(
+    scores = propagate(flows, seeds, damping, tolerance).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"))
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))

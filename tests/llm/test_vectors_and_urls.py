@@ -82,6 +82,16 @@ def test_longest_rule_wins_and_trust_follows_links(spark):
     }
 
 
+def test_distrust_reaches_hosts_far_from_every_seed(spark):
+    hosts = [f"h{i}.net" for i in range(12)] + ["shop.com"]
+    pages = [(i, f"http://{a}/x", f'<a href="http://{b}/">x</a>') for i, (a, b) in enumerate(zip(hosts, hosts[1:], strict=False))]
+    pages.append((12, "http://shop.com/de/1", ""))
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rule_table(spark, RULES)).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys(range(13), "block")
+    # A host so many links away has the seed's share of 0.15, less 15 % per link.
+    assert all(abs(r.distrust - 0.15 * 0.85 ** (12 - r.page_id)) < 1e-6 for r in got)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], VECTORS)
     assert link_vectors(none).count() == 0
