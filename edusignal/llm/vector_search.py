@@ -28,15 +28,18 @@ QUERY_ROWS, DATA_ROWS = 1024, 16_384
 
 
 def best_rows(queries: np.ndarray, data: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The k highest inner products of every query, ties to the smaller id, without rows of
-    the query's own id. The numbers are whole."""
+    """The k other ids with the highest inner products for every query, ties to the smaller
+    id; an id with several rows counts with its best. The numbers are whole."""
     order = np.argsort(ids, kind="stable")
-    data, ids = data[order], ids[order]
+    data = data[order]
+    ids, starts = np.unique(ids[order], return_index=True)
     exact = np.abs(queries).max(initial=0) * np.abs(data).max(initial=0) * data.shape[1] < 2**53
     kind = np.float64 if exact else np.int64
     columns, out = data.astype(kind).T, []
     for begin in range(0, len(queries), 64):
         scores = (queries[begin : begin + 64].astype(kind) @ columns)
+        if len(ids) < len(data):
+            scores = np.maximum.reduceat(scores, starts, axis=1)
         for i, row in enumerate(scores, begin):
             other = ids != query_ids[i]
             places = np.flatnonzero(other)
@@ -54,11 +57,13 @@ def search(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFram
     Both tables have (vec_id, v) with whole numbers in ``v``. Columns: query_id, rank (from
     1), vec_id, score; ties go to the smaller vec_id. A query has fewer rows where there
     are fewer other vectors, and none where there is no other vector. Vectors of another
-    length than the query's and rows without vec_id take no part.
+    length than the query's and rows without vec_id take no part. Every neighbour has one
+    rank: repeated rows count once, and where an id has several different vectors, the
+    best product of any of them counts, on either side.
     """
     spark = data.sparkSession
     schema = "query_id long, rank int, vec_id long, score long"
-    queries, data = (stored(t.where("vec_id is not null and v is not null").select("vec_id", "v"), "search-input")
+    queries, data = (stored(t.where("vec_id is not null and v is not null").select("vec_id", "v").distinct(), "search-input")
                      for t in (queries, data))
     lengths = [r[0] for r in queries.select(F.size("v")).distinct().collect()]
     if len(lengths) != 1:
@@ -100,13 +105,17 @@ def search(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFram
     spread = {r["cell"]: (r["far"], r["n"]) for r in queries.groupBy("cell").agg(
         F.max("distance").alias("far"), F.count(F.lit(1)).alias("n")).collect()}
     sizes = {r["cell"]: r["n"] for r in data.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # The k + 1 vectors closest to each pivot; one of them may be the query itself.
+    # The k + 1 ids closest to each pivot; one of them may be the query's own.
     first = W.partitionBy("cell").orderBy("distance")
-    close = data.select("cell", "distance").withColumn("r", F.row_number().over(first)).where(F.col("r") <= k + 1).collect()
+    close = data.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance")).withColumn("r", F.row_number().over(first)).where(F.col("r") <= k + 1).collect()
     apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
     needed = []
     for cell, (far, n) in spread.items():
-        reach = np.sort([far + apart[cell, r["cell"]] + r["distance"] for r in close])
+        bounds: dict[int, float] = {}
+        for r in close:
+            bound = far + apart[cell, r["cell"]] + r["distance"]
+            bounds[r["vec_id"]] = min(bound, bounds.get(r["vec_id"], np.inf))
+        reach = np.sort(list(bounds.values()))
         within = reach[k] if len(reach) > k else np.inf
         for other, rows in sizes.items():
             # A vector at least this far from its pivot can be within reach of the group.
@@ -137,7 +146,7 @@ def search(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFram
     keys = ["group", "cell", "q", "d"]
     found = asking.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(solve, "query_id long, vec_id long, score long")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 

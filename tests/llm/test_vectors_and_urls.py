@@ -54,6 +54,24 @@ def test_vector_search_equals_sorting_all_products(spark):
     assert got == want
 
 
+def test_vector_search_gives_every_neighbour_one_rank(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [int(x) for x in rng.integers(-50, 50, 8)]) for i in range(60)]
+    # Repeated rows, and ids with several different vectors.
+    rows += rows[:30] + [(i % 4, [int(x) for x in rng.integers(-50, 50, 8)]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    want = []
+    for q in range(0, 60, 20):
+        best = {}
+        for _, v in (r for r in rows if r[0] == q):
+            for i, w in rows:
+                if i != q:
+                    best[i] = max(int(np.dot(v, w)), best.get(i, -10**9))
+        order = sorted((-s, i) for i, s in best.items())[:5]
+        want += [(q, k, i, -s) for k, (s, i) in enumerate(order, 1)]
+    assert sorted(map(tuple, search(table.where("vec_id % 20 = 0"), table, 5).collect())) == want
+
+
 def test_successor_search_equals_binary_search():
     rng = np.random.default_rng(1)
     for n, universe in ((0, 10), (1, 5), (1000, 10**9), (5000, 6000), (3000, 2**40)):
