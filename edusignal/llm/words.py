@@ -55,16 +55,17 @@ class Words:
 
     ``first`` has the place of each text's first word and one more entry at the end;
     ``start`` and ``end`` are byte positions in ``data``, the joined lower-cased bytes.
+    ``gaps`` says which byte values, the line feed among them, stand between words.
     """
 
-    def __init__(self, texts: Sequence[str | None]):
+    def __init__(self, texts: Sequence[str | None], gaps: np.ndarray = _BLANK):
         parts = [(t or "").encode("utf-8", "replace") for t in texts]
         raw = np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8)
         self.raw = raw
         self.data = _LOWER[raw]
         self.sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes + 1)])
-        blank = np.concatenate([[True], _BLANK[self.data], [True]])
+        blank = np.concatenate([[True], gaps[self.data], [True]])
         edges = np.flatnonzero(blank[1:] != blank[:-1])
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
