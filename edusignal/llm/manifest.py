@@ -23,13 +23,22 @@ STRETCH = RUN**8
 _ROWS_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
+def joined(hashes: str | Column) -> Column:
+    """An array of hashes as one value. Tables hold hashes as 32 bytes, half their hex text."""
+    return F.aggregate(hashes, F.lit(b""), lambda all_of, one: F.concat(all_of, one))
+
+
+def as_hex(hashes: str | Column) -> Column:
+    return F.lower(F.hex(hashes))
+
+
 def row_hash(**changed: Column) -> Column:
     """Hash of a row's fields, each with its length in bytes; ``changed`` replaces fields."""
     parts = []
     for name in FIELDS:
         value = changed.get(name, F.col(name)).cast("string")
         parts.append(F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def levels_over(count: int) -> int:
@@ -64,7 +73,7 @@ def next_level(nodes: DataFrame, level: int) -> DataFrame:
         nodes.where("width > 1")
         .groupBy("tree", "first", F.floor(F.col("place") / RUN).alias("place"), F.ceil(F.col("width") / RUN).alias("width"))
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), members["digest"].alias("children"))
-        .withColumn("digest", F.sha2(F.array_join("children", ""), 256)).withColumn("level", F.lit(level))
+        .withColumn("digest", F.unhex(F.sha2(as_hex(joined("children")), 256))).withColumn("level", F.lit(level))
     )
 
 
@@ -96,22 +105,23 @@ def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     try:
         steps = stored(spark.sql(f"""
             WITH RECURSIVE climb (number, step, up_level, up_node, position, folded, siblings) AS (
-                SELECT number, 0, up_level, up_node, position, found, '' FROM {{leaves}}
+                SELECT number, 0, up_level, up_node, position, found, X'' FROM {{leaves}}
                 UNION ALL
                 SELECT c.number, c.step + 1, n.up_level, n.up_node, n.position,
-                       sha2(array_join(transform(n.children, (h, i) -> if(i = c.position, c.folded, h)), ''), 256),
-                       array_join(filter(n.children, (h, i) -> i <> c.position), '')
+                       unhex(sha2(lower(hex(aggregate(
+                           transform(n.children, (h, i) -> if(i = c.position, c.folded, h)), X'', (a, h) -> a || h))), 256)),
+                       aggregate(filter(n.children, (h, i) -> i <> c.position), X'', (a, h) -> a || h)
                 FROM climb c JOIN {{nodes}} n
                   ON n.level = c.up_level AND n.node = c.up_node AND n.stretch = c.number div {STRETCH}
             )
-            SELECT number, step, folded, siblings FROM climb
+            SELECT number, step, folded, siblings FROM climb WHERE step > 0
         """, leaves=leaves.select("number", "up_level", "up_node", "position", "found"), nodes=nodes),
             "manifest-climb")
     finally:
         spark.conf.set(_ROWS_LIMIT, limit)
     return steps.groupBy("number").agg(
         F.max(F.struct("step", "folded"))["folded"].alias("folded"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"], "").alias("siblings"))
+        joined(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("siblings"))
 
 
 def checked_rows(docs: DataFrame, **found: Column) -> DataFrame:
@@ -124,8 +134,7 @@ def checked_rows(docs: DataFrame, **found: Column) -> DataFrame:
     rows have neighbouring places. A missing source is one source. An empty table gives no rows.
     """
     hashed = docs.select("doc_id", "source", row_hash().alias("digest"), row_hash(**found).alias("found"))
-    ordered = stored(number_rows(hashed, ["source", "doc_id", "digest", "found"], "number").withColumn(
-        "number", F.col("number") - 1), "manifest-rows")
+    ordered = number_rows(hashed, ["source", "doc_id", "digest", "found"], "number").withColumn("number", F.col("number") - 1)
     sources = number_rows(ordered.groupBy("source").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("width")),
                           ["first"], "tree").withColumn("tree", F.col("tree") - 1)
     sources = stored(sources, "manifest-sources")
@@ -149,11 +158,12 @@ def checked_rows(docs: DataFrame, **found: Column) -> DataFrame:
     if levels or over_levels:
         proofs = climb(leaves, union_all([*levels, *over_levels], *columns))
     else:
-        proofs = leaves.select("number", F.col("found").alias("folded"), F.lit("").alias("siblings"))
+        proofs = leaves.select("number", F.col("found").alias("folded"), F.lit(b"").alias("siblings"))
     return (
         leaves.select("number", "doc_id", "tree", F.col("digest").alias("leaf")).join(proofs, "number")
         .join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
-        .select("doc_id", "leaf", "subroot", root.alias("root"), "siblings", F.col("folded").alias("folded_root"))
+        .select("doc_id", as_hex("leaf").alias("leaf"), as_hex("subroot").alias("subroot"), as_hex(root).alias("root"),
+                as_hex("siblings").alias("siblings"), as_hex("folded").alias("folded_root"))
         .withColumn("verified", F.col("folded_root") == F.col("root"))
     )
 

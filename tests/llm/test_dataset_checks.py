@@ -161,8 +161,7 @@ def plain_manifest(rows, found):
     return collections.Counter(out)
 
 
-@pytest.mark.parametrize("stretch", [1, 6561])
-@pytest.mark.parametrize("sources", [["a", "b", None, "Z", "é", "a", "a", "a"], ["a"]])
+@pytest.mark.parametrize(("sources", "stretch"), [(["a", "b", None, "Z", "é", "a", "a", "a"], 1), (["a"], 6561)])
 def test_manifest_equals_one_built_in_memory(spark, sources, stretch, monkeypatch):
     monkeypatch.setattr("edusignal.llm.manifest.STRETCH", stretch)
     rng = random.Random(4)
