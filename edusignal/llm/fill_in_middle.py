@@ -10,12 +10,14 @@ sorted once more where it lies, restores the old order and shows that nothing wa
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from itertools import groupby
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edusignal.llm.storage import read_table
 
@@ -30,6 +32,8 @@ SEED = 42
 # Of 100 documents, how many are rearranged, and how many of those start with the suffix.
 REARRANGED, SUFFIX_FIRST = 50, 80
 PIECE_UNITS = 4096
+# A task sorts pieces of about this many bytes.
+TASK_BYTES = 32 << 20
 
 
 def draws(doc_id: object, seed: int) -> list[int]:
@@ -142,9 +146,9 @@ def rearranged_digests(docs: DataFrame, seed: int = SEED) -> DataFrame:
     plain), output_sha256, restored_sha256. One row per input row, repeated ones included. A
     missing text counts as empty; empty texts and those that hold a marker stay plain.
     """
-    pairs = keyed_pieces(docs, seed)
-    partitions = pairs.getNumPartitions()
-    new = dealt_and_sorted(pairs, partitions).mapPartitions(read_new_order, preservesPartitioning=True)
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    partitions = max(1, math.ceil(text_bytes / TASK_BYTES))
+    new = dealt_and_sorted(keyed_pieces(docs, seed), partitions).mapPartitions(read_new_order, preservesPartitioning=True)
     rows = dealt_and_sorted(new, partitions).mapPartitions(read_old_order)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.sparkSession.createDataFrame(
