@@ -20,7 +20,10 @@ EVENT_SLASH_FORMAT = "MM/dd/yyyy HH:mm"
 # A plain decimal number with optional sign, fraction and exponent, outer white
 # space allowed; and an optionally signed whole number.
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_STARTS_WITH_YEAR = r"^\s*[+-]?[0-9]{4,6}\s*(-|$)"
+_EXPONENT_TEXT = r"^\s*([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\s*$"
+# A year, month or date, then perhaps a time with minutes, and only after one a zone.
+_DATE_TIME_TEXT = (r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]*)?)?"
+                   r" ?(Z|[+-][0-9]{1,2}(:?[0-9]{2})?)?)?)?)?\s*$")
 _PLAIN_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -79,16 +82,33 @@ def parse_lenient_timestamp(c: ColumnOrName) -> Column:
 
     Accepts year, year-month or date (one- or two-digit month and day), optionally
     followed by a space or ``T`` and a time with optional seconds, fraction and zone;
-    a zone converts to UTC. Slash forms give NULL, and so does a time without a date,
-    which would otherwise be read as a time of the current day.
+    a zone, ``Z`` or a numeric offset, converts to UTC. Slash forms give NULL, and so do
+    named zones, an hour without minutes and a time without a date, which a plain cast reads.
     """
     col = as_col(c)
-    return F.when(col.rlike(_STARTS_WITH_YEAR), col.try_cast("timestamp"))
+    # The cast takes a zone only after seconds.
+    with_seconds = F.regexp_replace(col, r"([ T][0-9]{1,2}:[0-9]{1,2})( ?[Z+-])", "$1:00$2")
+    return F.when(col.rlike(_DATE_TIME_TEXT), with_seconds.try_cast("timestamp"))
 
 
 _SHORT_INTEGER_TEXT = r"^[0-9]{1,9}\z"
 
 
+def _whole_part_of_exponent_text(col: Column) -> Column:
+    """The digits before the point once the exponent has moved it; no digit is rounded.
+
+    Beyond eleven places past the given digits any number but zero is too large for an int,
+    so a larger exponent counts as that.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(col, _EXPONENT_TEXT, i)
+
+    before, after = part(2), part(3)
+    places = F.greatest(-F.length(before), F.least(F.length(after) + 11, part(4).try_cast("double"))).cast("int")
+    digits = F.concat(before, F.rpad(after, F.greatest(places, F.length(after)), "0"))
+    return F.concat(part(1), F.lit("0"), F.substring(digits, F.lit(1), F.length(before) + places))
+
+
 def parse_duration_minutes(c: ColumnOrName) -> Column:
     """Decimal text (exponent allowed) truncated toward zero to an int; NULL if the
     text is not a number or falls outside the int range.
@@ -102,7 +122,7 @@ def parse_duration_minutes(c: ColumnOrName) -> Column:
     return (
         F.when(col.rlike(_SHORT_INTEGER_TEXT), col.try_cast("int"))
         .when(col.rlike(_PLAIN_DECIMAL_TEXT), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
-        .when(col.rlike(_DECIMAL_TEXT), col.try_cast("decimal(38,18)").try_cast("int"))
+        .when(col.rlike(_DECIMAL_TEXT), _whole_part_of_exponent_text(col).try_cast("int"))
     )
 
 

@@ -1,22 +1,20 @@
 """Layer refresh jobs: raw -> Silver -> Gold, each write reporting rows written.
 
-Every table write goes through ``publish_table``, so a job stopped at any point leaves
-each table at its previous committed version, and a rerun replaces the old rows
-completely. A finished Silver run is also recorded as a whole; Gold reads the tables of
-the newest such record, never a mixture of two runs.
-
-Rows written are counted by an ``Observation`` attached to the write itself, so no
-table is read twice. Layer roots default to a fresh folder under the session's
-shared checkpoint folder.
+All inputs are checked before the first table is replaced. While Silver tables are being
+replaced, a small record names them; Gold refuses to read them until a finished run has
+cleared it, so it never mixes tables of two runs. A refresh that stopped is simply run again.
+
+Rows written are counted during the write itself, so no table is read twice. Layer roots
+default to a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -35,12 +33,11 @@ from edusignal.sources.layers import (
     GOLD_TABLES,
     SILVER_TABLES,
     any_path,
-    commit_run,
-    committed_runs,
     csv_export,
     layer_path,
-    publish_table,
-    read_published,
+    read_lines,
+    write_lines,
+    write_table,
 )
 from edusignal.sources.raw import DATASETS, dataset_name, raw_schema, read_raw
 
@@ -48,39 +45,15 @@ OUTPUT_FORMATS = ("parquet", "csv")
 STAGES = ("silver", "gold", "all")
 CLEANERS = {"leads": clean_leads, "learning": clean_learning_rows, "sales": clean_sales}
 SILVER_COLUMNS = {"leads": LEADS_COLUMNS, "learning": LEARNING_COLUMNS, "sales": SALES_COLUMNS}
-# Latest event time (epoch microseconds, NULL when empty) of each Silver learning
-# version written in this process, observed during its write; Gold built from that
-# version uses it instead of scanning the events a second time.
-SILVER_ANCHORS: dict[str, object] = {}
-
-_REPORT = StructType([StructField("dataset", StringType(), False), StructField("rows_written", LongType(), False)])
-
-
-def observed_rows(df: DataFrame, extra: dict | None = None) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in (extra or {}).items()]]
-    return df.observe(obs, *metrics), obs
-
-
-def write_counted(df: DataFrame, path: str, run_id: str | None = None) -> tuple[str, int]:
-    """Publish ``df`` at ``path``; return the version folder and rows written."""
-    version, metrics = write_observed(df, path, run_id)
-    return version, metrics["rows"]
 
 
-def write_observed(df: DataFrame, path: str, run_id: str | None = None,
-                   extra: dict | None = None) -> tuple[str, dict]:
-    """Publish ``df`` and return its version folder and metrics gathered during the
-    write itself (``rows`` plus any ``extra`` aggregate columns)."""
-    observed, obs = observed_rows(df, extra)
-    version = publish_table(observed, path, run_id)
-    return version, dict(obs.get)
+class Written(NamedTuple):
+    """A Silver table or export as written; ``anchor`` is the latest event of learning."""
 
-
-def export_counted(df: DataFrame, export_root: str, dataset: str) -> tuple[str, int]:
-    observed, obs = observed_rows(df)
-    path = csv_export(observed, export_root, dataset)
-    return path, int(obs.get["rows"])
+    dataset: str
+    rows: int
+    path: str
+    anchor: Column | None = None
 
 
 def _datasets(dataset: str) -> Sequence[str]:
@@ -100,11 +73,14 @@ def _report(spark: SparkSession, rows: list[tuple[str, int]], name: str = "datas
     return spark.createDataFrame(rows, schema)
 
 
+def _being_replaced(layer_root: str) -> str:
+    return f"{layer_root.rstrip('/')}/being_replaced"
+
+
 def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset: str = "all",
-                   output_format: str = "parquet", export_root: str | None = None,
-                   run_id: str | None = None, raw_format: str = "parquet",
-                   multi_line: bool = True) -> list[tuple[str, int, str]]:
-    """Clean the selected raw datasets and write them; returns (dataset, rows, location).
+                   output_format: str = "parquet", export_root: str | None = None, raw_format: str = "parquet",
+                   multi_line: bool = True) -> list[Written]:
+    """Clean the selected raw datasets and replace their Silver tables or CSV exports.
 
     Unknown datasets or formats, and raw inputs missing a column, are rejected before
     anything is written.
@@ -113,37 +89,34 @@ def refresh_silver(spark: SparkSession, raw_root: str, layer_root: str, dataset:
     _check_options(dataset, output_format)
     names = _datasets(dataset)
     plans = {d: CLEANERS[d](read_raw(spark, raw_root, d, raw_format, multi_line)) for d in names}
+    if output_format == "csv":
+        root = export_root or f"{layer_root.rstrip('/')}_csv"
+        return [Written(d, *csv_export(plans[d], root, d)) for d in names]
+    record = _being_replaced(layer_root)
+    earlier = set(read_lines(spark, record))
+    write_lines(spark, record, sorted(earlier | set(names)))
     out = []
     for d in names:
-        if output_format == "csv":
-            root = export_root or f"{layer_root.rstrip('/')}_csv"
-            location, rows = export_counted(plans[d], root, d)
-        else:
-            extra = {"anchor_micros": F.unix_micros(F.max("event_time"))} if d == "learning" else None
-            location, metrics = write_observed(plans[d], layer_path(layer_root, "silver", d), run_id, extra)
-            rows = metrics["rows"]
-            if d == "learning":
-                SILVER_ANCHORS[location] = metrics["anchor_micros"]
-        out.append((d, rows, location))
-    if output_format == "parquet":
-        earlier = committed_runs(spark, layer_root)
-        commit_run(spark, layer_root, {**(earlier[0] if earlier else {}), **{d: location for d, _, location in out}})
+        path = layer_path(layer_root, "silver", d)
+        latest = {"anchor": F.unix_micros(F.max("event_time"))} if d == "learning" else {}
+        seen = write_table(plans[d], path, **latest)
+        anchor = F.timestamp_micros(F.lit(seen["anchor"]).cast("bigint")) if latest else None
+        out.append(Written(d, seen["rows"], path, anchor))
+    write_lines(spark, record, sorted(earlier - set(names)))
     return out
 
 
 def read_silver(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """A Silver table that this library or any other program wrote, bound by column name.
 
-    A missing folder or column is an error; a folder without any file is an empty table.
+    A missing folder or column is an error, and so is a write that never finished; a folder
+    without any file is an empty table.
     """
     try:
-        table = read_published(spark, path)
-    except FileNotFoundError as e:
-        cause = e.__cause__
-        unfinished = f"{path.rstrip('/')}/_versions/*"
-        if not isinstance(cause, AnalysisException) or cause.getCondition() != "UNABLE_TO_INFER_SCHEMA" or any_path(
-                spark, unfinished):
-            raise
+        table = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA" or any_path(spark, f"{path.rstrip('/')}/_temporary"):
+            raise FileNotFoundError(f"no finished Parquet table under {path}") from e
         table = CLEANERS[dataset](spark.createDataFrame([], raw_schema(dataset)))
     missing = [c for c in SILVER_COLUMNS[dataset] if c not in table.columns]
     if missing:
@@ -151,34 +124,27 @@ def read_silver(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     return table.select(*SILVER_COLUMNS[dataset])
 
 
-def refresh_gold(spark: SparkSession, layer_root: str, run_id: str | None = None,
-                 silver_versions: dict[str, str] | None = None, gold_root: str | None = None) -> tuple[int, str]:
-    """Build student_360 from the Silver tables under ``layer_root`` and publish it, there
-    or under a ``gold_root`` of its own.
+def refresh_gold(spark: SparkSession, layer_root: str, gold_root: str | None = None,
+                 anchor: Column | None = None) -> tuple[int, str]:
+    """Build student_360 from the Silver tables under ``layer_root`` and replace it, there or
+    under a ``gold_root`` of its own. Returns the rows written and the table's path.
 
-    ``silver_versions`` pins the exact Silver versions to read (those written by the
-    same run); otherwise those of the newest finished Silver run are read, and ordinary
-    Parquet folders where no run is recorded.
+    ``anchor``, where known, is the latest event of Silver learning.
     """
     use_utc(spark)
-    if silver_versions is None:
-        silver_versions = next(iter(committed_runs(spark, layer_root)), {})
-    tables = {d: read_silver(spark, silver_versions.get(d) or layer_path(layer_root, "silver", d), d) for d in DATASETS}
-    anchor = None
-    if silver_versions.get("learning") in SILVER_ANCHORS:
-        micros = SILVER_ANCHORS[silver_versions["learning"]]
-        anchor = F.timestamp_micros(F.lit(micros).cast("bigint"))
+    if unfinished := read_lines(spark, _being_replaced(layer_root)):
+        raise RuntimeError(f"a refresh of Silver {', '.join(unfinished)} under {layer_root} has not finished; run it again")
+    tables = {d: read_silver(spark, layer_path(layer_root, "silver", d), d) for d in DATASETS}
     gold = build_student_360(tables["leads"], tables["learning"], tables["sales"], anchor=anchor)
-    version, rows = write_counted(gold, layer_path(gold_root or layer_root, "gold", "student_360"), run_id)
-    return rows, version
+    path = layer_path(gold_root or layer_root, "gold", "student_360")
+    return write_table(gold, path)["rows"], path
 
 
 # ---------------------------------------------------------------- queries
 
 def _silver_refresh_query(spark: SparkSession, raw_root: str, dataset: str, layer_root: str | None) -> DataFrame:
     root = layer_root or fresh_folder(spark, "layers")
-    refresh_silver(spark, raw_root, root, dataset)
-    return read_published(spark, layer_path(root, "silver", dataset))
+    return spark.read.parquet(refresh_silver(spark, raw_root, root, dataset)[0].path)
 
 
 def leads_silver_refresh(spark: SparkSession, raw_root: str, layer_root: str | None = None) -> DataFrame:
@@ -202,7 +168,7 @@ def silver_layer_refresh(spark: SparkSession, raw_root: str, layer_root: str | N
     _check_options(dataset, output_format)
     root = layer_root or fresh_folder(spark, "layers")
     written = refresh_silver(spark, raw_root, root, dataset, output_format)
-    return _report(spark, [(d, n) for d, n, _ in written])
+    return _report(spark, [(w.dataset, w.rows) for w in written])
 
 
 def silver_csv_export(spark: SparkSession, raw_root: str, export_root: str | None = None) -> DataFrame:
@@ -210,39 +176,34 @@ def silver_csv_export(spark: SparkSession, raw_root: str, export_root: str | Non
     sales.csv) under an export root separate from the Parquet tables."""
     root = export_root or fresh_folder(spark, "silver_csv")
     written = refresh_silver(spark, raw_root, root, "all", "csv", export_root=root)
-    return _report(spark, [(d, n) for d, n, _ in written], value="rows_exported")
+    return _report(spark, [(w.dataset, w.rows) for w in written], value="rows_exported")
 
 
 def student_360_gold_refresh(spark: SparkSession, raw_root: str, layer_root: str | None = None) -> DataFrame:
     """Refresh Silver, rebuild Gold student_360 from the written Silver tables and
     return the written Gold table."""
     root = layer_root or fresh_folder(spark, "layers")
-    run_id = uuid.uuid4().hex
-    written = refresh_silver(spark, raw_root, root, "all", run_id=run_id)
-    refresh_gold(spark, root, run_id, {d: loc for d, _, loc in written})
-    return read_published(spark, layer_path(root, "gold", "student_360"))
+    run_full_refresh(spark, raw_root, root)
+    return spark.read.parquet(layer_path(root, "gold", "student_360"))
 
 
 def run_full_refresh(spark: SparkSession, raw_root: str | None, layer_root: str, stage: str = "all",
                      raw_format: str = "parquet", multi_line: bool = True,
                      gold_root: str | None = None) -> list[tuple[str, int]]:
-    """Silver for all three datasets, then Gold from exactly those Silver versions.
+    """Silver for all three datasets, then Gold from the Silver tables just written.
 
     Gold goes under ``gold_root`` where one is given, else beside the Silver tables.
     """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected silver, gold or all")
-    run_id = uuid.uuid4().hex
     report: list[tuple[str, int]] = []
-    versions = None
+    anchor = None
     if stage in ("silver", "all"):
-        written = refresh_silver(spark, raw_root, layer_root, "all", run_id=run_id, raw_format=raw_format,
-                                 multi_line=multi_line)
-        report += [(SILVER_TABLES[d], n) for d, n, _ in written]
-        versions = {d: loc for d, _, loc in written}
+        written = refresh_silver(spark, raw_root, layer_root, raw_format=raw_format, multi_line=multi_line)
+        report += [(SILVER_TABLES[w.dataset], w.rows) for w in written]
+        anchor = next(w.anchor for w in written if w.dataset == "learning")
     if stage in ("gold", "all"):
-        rows, _ = refresh_gold(spark, layer_root, run_id, versions, gold_root)
-        report.append((GOLD_TABLES["student_360"], rows))
+        report.append((GOLD_TABLES["student_360"], refresh_gold(spark, layer_root, gold_root, anchor)[0]))
     return report
 
 
@@ -262,6 +223,6 @@ def learning_quarantine(spark: SparkSession, raw_root: str, layer_root: str | No
     root = layer_root or fresh_folder(spark, "layers")
     raw = read_raw(spark, raw_root, "learning")
     quarantine_path = f"{root.rstrip('/')}/quarantine/learning_activity"
-    write_counted(quarantine_rows(raw), quarantine_path)
-    write_counted(clean_learning_rows(raw), layer_path(root, "silver", "learning"))
-    return read_published(spark, quarantine_path)
+    write_table(quarantine_rows(raw), quarantine_path)
+    write_table(clean_learning_rows(raw), layer_path(root, "silver", "learning"))
+    return spark.read.parquet(quarantine_path)

@@ -5,8 +5,8 @@ from edusignal.sources.layers import (
     SILVER_TABLES,
     csv_export,
     layer_path,
-    publish_table,
-    read_published,
+    replace_tables,
+    write_table,
 )
 from edusignal.sources.raw import (
     DATASETS,
@@ -27,9 +27,9 @@ __all__ = [
     "csv_export",
     "dataset_name",
     "layer_path",
-    "publish_table",
     "raw_schema",
-    "read_published",
     "read_raw",
     "read_raw_csv",
+    "replace_tables",
+    "write_table",
 ]

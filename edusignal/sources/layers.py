@@ -1,19 +1,18 @@
 """Silver and Gold layer locations and writers.
 
-A layer root holds one folder per table. Every write of a table goes to a new folder
-under ``_versions``, which Spark skips when it reads the table's own folder, and counts
-only once a run record names it. A record lists all tables that a run wrote and has a
-number; the highest number counts. So a stopped job leaves neither half-written tables
-nor tables of two runs, and publishing never deletes anything.
+A layer root holds one ordinary Parquet folder per table, which any program can read by its
+path. Spark's overwrite mode replaces a table. A job whose results depend on the tables it
+replaces stores all of them first and copies them over the tables afterwards
+(``replace_tables``), so it can stop at any point and simply start again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Relative folder of each Silver dataset and of each Gold table.
@@ -23,9 +22,6 @@ GOLD_TABLES = {"student_360": "student_360"}
 # File name of each Silver dataset in a CSV export.
 CSV_EXPORT_NAMES = {"leads": "leads.csv", "learning": "learning_activity.csv", "sales": "sales.csv"}
 
-_RUN = "number long, tables map<string, string>"
-
-
 def layer_path(root: str, layer: str, name: str) -> str:
     """Folder of a Silver dataset or Gold table under a layer root."""
     tables = {"silver": SILVER_TABLES, "gold": GOLD_TABLES}[layer]
@@ -45,78 +41,73 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[dict[str, str]]:
-    """What the runs recorded under ``root`` wrote, newest first: table name to folder."""
-    try:
-        records = spark.read.schema(_RUN).json(f"{root.rstrip('/')}/_runs/*").collect()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        records = []
-    return [dict(r["tables"]) for r in sorted(records, key=lambda r: r["number"], reverse=True)]
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small record; none if it is missing."""
+    return [r["value"] for r in spark.read.text(path).collect()] if any_path(spark, path) else []
 
 
-def commit_run(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
-    """Record under ``root`` that all ``tables`` of a run are complete."""
-    number = len(committed_runs(spark, root)) + 1
-    while True:
-        named = F.create_map(*[F.lit(text) for item in tables.items() for text in item])
-        record = spark.range(1, numPartitions=1).select(F.lit(number).alias("number"), named.alias("tables"))
-        try:
-            record.write.mode("errorifexists").json(f"{root.rstrip('/')}/_runs/{number:09d}")
-            return
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            number += 1
+def write_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    record = spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+    record.write.mode("overwrite").text(path)
 
 
-def write_version(df: DataFrame, path: str, run_id: str | None = None, folders_by: Sequence[str] = ()) -> str:
-    """Write ``df`` to a new version folder of the table at ``path``, not yet committed.
+def write_table(df: DataFrame, path: str, **metrics: Column) -> dict:
+    """Replace the table at ``path``; returns the rows written and further ``metrics``.
 
-    ``folders_by`` names columns whose values get folders of their own in it.
+    They are observed during the write itself, so no row is read twice. ``df`` must not read
+    from ``path``.
     """
-    target = f"{path.rstrip('/')}/_versions/{run_id or uuid.uuid4().hex}"
-    df.write.partitionBy(*folders_by).mode("errorifexists").parquet(target)
-    return target
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in metrics.items()])
+    counted.write.mode("overwrite").parquet(path)
+    return dict(seen.get)
 
 
-def publish_table(df: DataFrame, path: str, run_id: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and commit it.
+def replace_tables(spark: SparkSession, work: str, build: Callable[[Callable[..., DataFrame]], None]) -> dict[str, dict]:
+    """Replace several tables by results that may depend on any of them.
 
-    Returns the committed version folder. Readers see either the previous version
-    or this one, never a partial write. Older versions are left for the caller's
-    retention policy.
+    ``build`` calls ``keep(path, df, **metrics)`` for every table; each result is stored under
+    ``work`` and handed back as stored. Only when all are complete are they copied to their
+    paths. A job that stopped before that has changed nothing; one that stopped later is
+    finished by the next call with the same ``work``, before it builds anything new. Returns
+    what ``write_table`` reports, by path.
     """
-    target = write_version(df, path, run_id)
-    commit_run(df.sparkSession, path, {"table": target})
-    return target
+    record = f"{work}/complete"
 
+    def copy_over() -> None:
+        paths = read_lines(spark, record)
+        for i, path in enumerate(paths):
+            spark.read.parquet(f"{work}/{i}").write.mode("overwrite").parquet(path)
+        write_lines(spark, record, [])
+        # The copies aren't needed any more, and must not outlive rows erased later.
+        for i in range(len(paths)):
+            spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(f"{work}/{i}")
 
-def committed_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version, or None before the first commit."""
-    runs = committed_runs(spark, path)
-    return runs[0]["table"] if runs else None
+    copy_over()
+    written: dict[str, dict] = {}
 
+    def keep(path: str, df: DataFrame, **metrics: Column) -> DataFrame:
+        stored = f"{work}/{len(written)}"
+        written[path] = write_table(df, stored, **metrics)
+        return spark.read.parquet(stored)
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the committed version of a table, or an ordinary Parquet folder."""
-    version = committed_version(spark, path)
-    try:
-        return spark.read.parquet(version or path)
-    except AnalysisException as e:
-        raise FileNotFoundError(f"no committed version and no Parquet files under {path}") from e
+    build(keep)
+    write_lines(spark, record, list(written))
+    copy_over()
+    return written
 
 
-def csv_export(df: DataFrame, export_root: str, dataset: str, single_file: bool = False) -> str:
-    """Replace the header-CSV export of a Silver dataset under ``export_root``.
+def csv_export(df: DataFrame, export_root: str, dataset: str, single_file: bool = False) -> tuple[int, str]:
+    """Replace the header-CSV export of a Silver dataset under ``export_root``; returns the
+    rows written and the export's path.
 
     The export is a folder of part files named after the dataset (``leads.csv``...),
     so it never collides with a Parquet table. ``single_file`` funnels the rows
     through one task; keep it for small tables.
     """
     path = f"{export_root.rstrip('/')}/{CSV_EXPORT_NAMES[dataset]}"
-    out = df.coalesce(1) if single_file else df
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    out = (df.coalesce(1) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -127,4 +118,4 @@ def csv_export(df: DataFrame, export_root: str, dataset: str, single_file: bool
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return path
+    return seen.get["rows"], path

@@ -6,7 +6,7 @@ import pytest
 
 from edusignal.plans import corrections, refresh, silver
 from edusignal.plans.gold import student_360
-from edusignal.sources.layers import layer_path, read_published
+from edusignal.sources.layers import layer_path
 from edusignal.sources.raw import read_raw
 from tests.golden_rows import LEADS, LEARNING, SALES
 from tests.helpers import raw_frame, rows_of, ts, write_raw
@@ -26,7 +26,7 @@ def test_gold_reads_plain_folders_and_keeps_the_old_table_on_error(spark, raw_ro
         table.select(*reversed(table.columns)).write.parquet(layer_path(root, "silver", dataset))
     refresh.refresh_gold(spark, root, gold_root=gold_root)
     want, gold_path = rows_of(student_360(spark, raw_root)), layer_path(gold_root, "gold", "student_360")
-    assert rows_of(read_published(spark, gold_path)) == want
+    assert rows_of(spark.read.parquet(gold_path)) == want
     silver.sales_silver(spark, raw_root).drop("product_name").write.parquet(f"{scratch}/bad/sales")
     for dataset in ("leads", "learning"):
         SILVER[dataset](spark, raw_root).write.parquet(layer_path(f"{scratch}/bad", "silver", dataset))
@@ -34,14 +34,14 @@ def test_gold_reads_plain_folders_and_keeps_the_old_table_on_error(spark, raw_ro
         refresh.refresh_gold(spark, f"{scratch}/bad", gold_root=gold_root)
     with pytest.raises(FileNotFoundError):
         refresh.refresh_gold(spark, f"{scratch}/nowhere", gold_root=gold_root)
-    assert rows_of(read_published(spark, gold_path)) == want
+    assert rows_of(spark.read.parquet(gold_path)) == want
 
 
 def test_an_empty_folder_is_an_empty_table_but_an_unfinished_one_is_not(spark, scratch, tmp_path):
     (tmp_path / "learning_activity").mkdir()
     assert refresh.read_silver(spark, str(tmp_path / "learning_activity"), "learning").count() == 0
     unfinished = f"{scratch}/learning_activity"
-    spark.range(1).write.parquet(f"{unfinished}/_versions/stopped")
+    spark.range(1).write.parquet(f"{unfinished}/_temporary/0")
     with pytest.raises(FileNotFoundError):
         refresh.read_silver(spark, unfinished, "learning")
 
@@ -53,7 +53,7 @@ def test_gold_from_csv_with_a_root_of_its_own(spark, raw_root, scratch):
             ignoreTrailingWhiteSpace=False)
     report = dict(refresh.run_full_refresh(spark, f"{scratch}/csv", f"{scratch}/s", raw_format="csv", gold_root=f"{scratch}/g"))
     assert report == {"leads": 4, "learning_activity": 8, "sales": 6, "student_360": 4}
-    assert rows_of(read_published(spark, f"{scratch}/g/student_360")) == rows_of(student_360(spark, raw_root))
+    assert rows_of(spark.read.parquet(f"{scratch}/g/student_360")) == rows_of(student_360(spark, raw_root))
 
 
 def test_a_reload_replaces_only_its_month(spark, scratch):
@@ -91,10 +91,13 @@ def test_replay_moves_repairable_events_once(spark, data_dir, scratch):
              ("STU000001", "2024-03-01T10:00:00", "left", None, None, "-5", None)]
     raw = raw.union(raw_frame(spark, "learning", extra))
     corrections.split_learning(spark, scratch, raw)
-    kept, rejected = corrections.read_kept(spark, scratch).count(), corrections.read_rejected(spark, scratch)
+    kept = corrections.read_kept(spark, scratch).count()
+    corrections.read_rejected(spark, scratch).write.parquet(f"{scratch}/before")
+    rejected = spark.read.parquet(f"{scratch}/before")
     before = rejected.count()
     assert kept + before == raw.count()
-    moved = corrections.replay_quarantine(spark, scratch)
+    corrections.replay_quarantine(spark, scratch).write.parquet(f"{scratch}/moved")
+    moved = spark.read.parquet(f"{scratch}/moved")
     assert {"a", "b"} <= {r.event_name for r in moved.collect()}
     left = corrections.read_rejected(spark, scratch)
     assert left.columns == rejected.columns and left.exceptAll(rejected).count() == 0

@@ -131,3 +131,17 @@ def test_times_without_a_date_and_long_fractions(spark):
     values = ["0.9999999999999999999", "-0.99999999999999999999", " 12.99 ", "-.5", "๑๒", "3000000000.5", "."]
     assert _map(spark, parse_duration_minutes, values) == [0, 0, 12, 0, None, None, None]
     assert _map(spark, parse_amount, ["๑๒"]) == [None]
+
+
+def test_exponents_move_the_point_without_rounding(spark):
+    values = ["9.9999999999999999999e0", "1e2", "-1.59e1", "1234e-2", "5e-9", ".5e1", "0e999999999999", "1e999999999999",
+              "0.00000000000000000000000012e26", "2147483647e0", "2147483648e0", "-9e-1", "12.e1", " 1E1 "]
+    assert _map(spark, parse_duration_minutes, values) == [9, 100, -15, 12, 0, 5, 0, None, 12, 2147483647, None, 0, 120, 10]
+
+
+def test_order_dates_need_minutes_and_a_numeric_zone(spark):
+    t = dt.datetime
+    values = {"2024-03-04 10:00:00 Asia/Bangkok": None, "2024-03-04 10:00 PST": None, "2024-03-04 10": None, "2024-03-04T": None,
+              "2024-03-04Z": None, "2024-3-4 9:05": t(2024, 3, 4, 9, 5), "2024-03-04T10:00Z": t(2024, 3, 4, 10), "2024": t(2024, 1, 1),
+              " 2024-03 ": t(2024, 3, 1), "2024-03-04 10:00:00.25-01:30": t(2024, 3, 4, 11, 30, 0, 250000), "2024-13-01": None}
+    assert _map(spark, parse_lenient_timestamp, list(values)) == list(values.values())

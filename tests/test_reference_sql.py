@@ -10,6 +10,8 @@ import duckdb
 import pytest
 
 from edusignal.plans import (
+    buying,
+    buying_sql,
     corrections,
     corrections_sql,
     gold,
@@ -133,6 +135,11 @@ CASES = {
     "cohort_lifetime_value": (journeys.cohort_lifetime_value, journeys_sql.COHORT_LIFETIME_VALUE_SQL),
     "monthly_student_snapshots": (journeys.monthly_student_snapshots, journeys_sql.MONTHLY_STUDENT_SNAPSHOTS_SQL),
     "course_recommendations": (journeys.course_recommendations, journeys_sql.COURSE_RECOMMENDATIONS_SQL),
+    "payment_last_activity": (buying.payment_last_activity, buying_sql.PAYMENT_LAST_ACTIVITY_SQL),
+    "revenue_subtotals": (buying.revenue_subtotals, buying_sql.REVENUE_SUBTOTALS_SQL),
+    "first_purchase_curve": (buying.first_purchase_curve, buying_sql.FIRST_PURCHASE_CURVE_SQL),
+    "study_path_to_purchase": (buying.study_path_to_purchase, buying_sql.STUDY_PATH_TO_PURCHASE_SQL),
+    "peak_study_load": (buying.peak_study_load, buying_sql.PEAK_STUDY_LOAD_SQL),
     "ordered_learning_events": (journeys.ordered_learning_events, journeys_sql.ORDERED_LEARNING_EVENTS_SQL),
 }
 

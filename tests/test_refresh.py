@@ -7,7 +7,7 @@ import os
 import pytest
 
 from edusignal.plans import refresh, silver
-from edusignal.sources.layers import layer_path, read_published
+from edusignal.sources.layers import layer_path
 from edusignal.sources.raw import read_raw_csv
 from tests.golden_rows import LEADS, LEARNING, SALES
 from tests.helpers import rows_of, write_raw
@@ -22,7 +22,7 @@ def test_silver_refresh_equals_silver_query(spark, raw_root, scratch):
     layers = f"{scratch}/layers"
     report = {r["dataset"]: r["rows_written"] for r in refresh.silver_layer_refresh(spark, raw_root, layers).collect()}
     assert report == {"leads": 4, "learning": 8, "sales": 6}
-    written = read_published(spark, layer_path(layers, "silver", "leads"))
+    written = spark.read.parquet(layer_path(layers, "silver", "leads"))
     assert rows_of(written) == rows_of(silver.leads_silver(spark, raw_root))
 
 
@@ -33,8 +33,8 @@ def test_rerun_on_smaller_input_leaves_no_old_rows(spark, scratch):
     refresh.full_refresh(spark, big, layers)
     report = {r["table_name"]: r["rows_written"] for r in refresh.full_refresh(spark, small, layers).collect()}
     assert report == {"leads": 2, "learning_activity": 2, "sales": 1, "student_360": 2}
-    assert read_published(spark, layer_path(layers, "gold", "student_360")).count() == 2
-    assert read_published(spark, layer_path(layers, "silver", "learning")).count() == 2
+    assert spark.read.parquet(layer_path(layers, "gold", "student_360")).count() == 2
+    assert spark.read.parquet(layer_path(layers, "silver", "learning")).count() == 2
 
 
 def test_unknown_format_or_dataset_is_rejected_before_writing(spark, raw_root, scratch):
@@ -57,18 +57,22 @@ def test_missing_raw_column_is_rejected_before_writing(spark, scratch):
     assert not os.path.exists(f"{scratch}/layers")
 
 
-def test_csv_export_round_trip_and_parquet_untouched(spark, raw_root, scratch):
-    layers = f"{scratch}/layers"
+def test_csv_exports_hold_the_silver_values_of_the_last_run(spark, raw_root, scratch):
+    layers, export = f"{scratch}/layers", f"{scratch}/export"
     refresh.silver_layer_refresh(spark, raw_root, layers)
-    before = rows_of(read_published(spark, layer_path(layers, "silver", "sales")))
-    export = f"{scratch}/export"
-    report = {r["dataset"]: r["rows_exported"] for r in refresh.silver_csv_export(spark, raw_root, export).collect()}
-    assert report == {"leads": 4, "learning": 8, "sales": 6}
-    assert sorted(os.listdir(export)) == ["leads.csv", "learning_activity.csv", "sales.csv"]
-    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-        f"{export}/sales.csv")
-    assert back.count() == 6
-    assert rows_of(read_published(spark, layer_path(layers, "silver", "sales"))) == before
+    queries = {"leads": silver.leads_silver, "learning_activity": silver.learning_silver, "sales": silver.sales_silver}
+    before = {name: rows_of(spark.read.parquet(f"{layers}/{name}")) for name in queries}
+    small = write_raw(spark, f"{scratch}/small", LEADS[:3], LEARNING[:2], SALES[:1])
+    for source, counts in ((small, [2, 2, 1]), (raw_root, [4, 8, 6])):
+        report = refresh.silver_csv_export(spark, source, export).collect()
+        assert [r["rows_exported"] for r in report] == counts
+        assert sorted(os.listdir(export)) == ["leads.csv", "learning_activity.csv", "sales.csv"]
+        for name, query in queries.items():
+            want = query(spark, source)
+            back = spark.read.csv(f"{export}/{name}.csv", header=True, multiLine=True, escape='"')
+            back = back.select(*[back[c].cast(kind) for c, kind in want.dtypes])
+            assert rows_of(back) == rows_of(want)
+    assert {name: rows_of(spark.read.parquet(f"{layers}/{name}")) for name in queries} == before
 
 
 def test_header_csv_binds_by_name(spark, scratch):
@@ -99,6 +103,6 @@ def test_full_refresh_with_no_learning_events(spark, scratch):
     layers = f"{scratch}/layers"
     report = {r["table_name"]: r["rows_written"] for r in refresh.full_refresh(spark, raw, layers).collect()}
     assert report["learning_activity"] == 0 and report["student_360"] == 4
-    gold = read_published(spark, layer_path(layers, "gold", "student_360")).collect()
+    gold = spark.read.parquet(layer_path(layers, "gold", "student_360")).collect()
     assert {r["engagement_segment"] for r in gold} == {"inactive"}
     assert all(r["lead_age_days"] is None and not r["risk_flag"] for r in gold)

@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 import pytest
 
 from edusignal.operators.rollups import paid_orders
 from edusignal.plans.silver import clean_sales
-from edusignal.sources.layers import committed_version, publish_table, read_published
+from edusignal.sources.layers import replace_tables, write_table
 from edusignal.sources.raw import read_raw_csv
 from tests.helpers import raw_frame
 
 
-def test_publish_keeps_old_versions_and_reads_the_newest(spark, scratch):
+def test_replaced_tables_hold_the_last_rows_only(spark, scratch):
     path = f"{scratch}/table"
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, path)
-    first = publish_table(spark.range(3), path)
-    second = publish_table(spark.range(5), path)
-    assert read_published(spark, path).count() == 5
-    assert committed_version(spark, path) == second
-    assert os.path.isdir(first) and os.path.isdir(second)  # nothing is deleted
+    assert write_table(spark.range(3), path) == {"rows": 3}
 
+    def build(keep):
+        kept = keep(path, spark.read.parquet(path).where("id > 0"))
+        keep(f"{scratch}/count", kept.groupBy().count())
 
-def test_uncommitted_version_is_invisible(spark, scratch):
-    path = f"{scratch}/table"
-    publish_table(spark.range(2), path)
-    spark.range(7).write.parquet(f"{path}/_versions/half-written")  # a write that never committed
-    assert read_published(spark, path).count() == 2
+    written = replace_tables(spark, f"{scratch}/work", build)
+    assert [w["rows"] for w in written.values()] == [2, 1]
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch}/count").first()[0] == 2
+    assert spark.read.parquet(f"{scratch}/work/0").count() == 0
 
 
 def test_priced_trial_with_other_case_counts_as_paid(spark):
