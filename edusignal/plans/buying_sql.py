@@ -83,3 +83,11 @@ loads AS (
 SELECT activity_date, CAST(load AS BIGINT) AS peak_events, time AS peak_at
 FROM loads WHERE activity_date IN (SELECT CAST(event_time AS DATE) FROM learning_silver)
 QUALIFY row_number() OVER (PARTITION BY activity_date ORDER BY load DESC, time) = 1"""
+
+STUDY_BEFORE_PURCHASE_SQL = SILVER_CTES_SQL + """,
+orders AS (SELECT DISTINCT student_code, order_id, order_date FROM paid_orders WHERE order_date IS NOT NULL)
+SELECT o.student_code, o.order_id, o.order_date, l.subject, count(*) AS events,
+       CAST(sum(l.duration_minutes) AS BIGINT) AS minutes
+FROM orders o JOIN learning_silver l ON l.student_code = o.student_code
+    AND l.event_time >= o.order_date - INTERVAL 168 HOUR AND l.event_time < o.order_date
+GROUP BY ALL"""
