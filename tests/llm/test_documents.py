@@ -18,7 +18,7 @@ from edusignal.llm.length_histogram import length_histogram
 from edusignal.llm.ngram_model import score_documents
 from edusignal.llm.packing import pack
 from edusignal.llm.quality import score_quality
-from edusignal.llm.source_mix import apply_mix, mix_sources
+from edusignal.llm.source_mix import apply_mix, hand_out, mix_sources
 from edusignal.llm.tokens import Encoder, tokenizer_path
 from edusignal.llm.toxicity import fit_toxicity, score_toxicity, swap_names
 
@@ -216,6 +216,48 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     assert sum(len(words(r.text)) for r in mixed.collect()) == sum(r.taken for r in got)
 
 
+def highest_quotients(shares, blocks):
+    """Plain Sainte-Laguë: one block after another to the highest quotient."""
+    got = [0] * len(shares)
+    for _ in range(blocks):
+        best = max(range(len(shares)), key=lambda i: (shares[i] / (2 * got[i] + 1), -i))
+        got[best] += 1
+    return got
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = random.Random(9)
+    rows = []
+    for group, blocks in enumerate([0, 1, 2, 5, 40, 301]):
+        for i in range(rng.randint(1, 12)):
+            rows.append((group, i, rng.choice([1.0, 1.0, 7.5, rng.random() * 300]), blocks))
+    got = hand_out(spark.createDataFrame(rows, "team int, place int, share double, blocks int"), "team", "share", "blocks",
+                   F.col("place")).collect()
+    for group in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == group]
+        assert [r.quota for r in sorted(got) if r.team == group] == highest_quotients([r[2] for r in own], own[0][3])
+
+
+@pytest.mark.parametrize("sizes", [[1000] * 4, range(1, 13), [5, 100_000, 5]])
+def test_tied_and_tiny_sources_get_their_targets(spark, sizes):
+    docs = frame(spark, [(i, " ".join(["a"] * n), "en", f"s{i:02d}") for i, n in enumerate(sizes)])
+    got = sorted(mix_sources(docs).collect())
+    # Sources that would pass three times their size are cut, one after another; the rest share by weight.
+    weights, limits, targets = [(5, 2, 1)[i % 3] for i in range(len(got))], [3 * r.size for r in got], {}
+    while len(targets) < len(got):
+        level = (sum(sizes) - sum(targets.values())) / sum(w for i, w in enumerate(weights) if i not in targets)
+        over = {i: limits[i] for i, w in enumerate(weights) if i not in targets and level * w > limits[i]}
+        targets |= over or {i: level * w for i, w in enumerate(weights) if i not in targets}
+    assert [r.target for r in got] == pytest.approx([targets[i] for i in range(len(got))])
+    assert all(abs(r.taken - r.target) <= max(1, r.target / 32) for r in got)
+    assert abs(sum(r.taken for r in got) - sum(sizes)) <= 16
+
+
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", 7, "q", 9)], "doc_id long, text string, source string, _size int, _copy string, _row int")
+    assert {tuple(r) for r in apply_mix(docs).collect()} == {(1, "a b c", "x", 7, "q", 9)}
+
+
 def test_rows_that_cannot_be_told_apart_are_mixed_alike(spark):
     docs = frame(spark, [(1, "a b c d", "en", "a"), (1, "e f g h", "en", "a"), (2, prose(random.Random(1), 40), "en", "b")])
     most = max(r.taken for r in mix_sources(docs, block_words=1).where("doc_id = 1").collect())
