@@ -1,8 +1,10 @@
 """Score documents with an n-gram language model learned from the corpus.
 
-Documents are dealt into blocks. A block counts all its n-grams and sends them, packed, to
-buckets by hash; a bucket adds the counts of all blocks and returns to each the totals it
-asked for. With them a block builds the part of the model that its own documents need: a
+Documents are dealt into blocks. An n-gram that the learned texts hold only once changes no
+score, and most are of that kind. So a block first sends short marks of its n-grams, about
+two bytes each, to buckets by hash, and learns which ones may stand twice. Only those it
+sends in full, with their counts; a bucket adds the counts of all blocks and returns to each
+the totals it asked for. With them a block builds the part of the model that its own documents need: a
 trie whose levels hold, for every context, the words that follow it, as Elias-Fano coded
 numbers with quantised probabilities. No task or driver holds the whole model.
 
@@ -16,6 +18,7 @@ by many tasks. Scores don't depend on how documents are dealt.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -103,6 +106,19 @@ def numbers_of(parts: pd.Series) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=np.int64), *map(unpacked, parts)])
 
 
+# Bits of an n-gram's mark. Two different ones in one bucket that share it are merely sent in
+# full for nothing.
+MARK_BITS = 32
+
+
+def mark_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of n-grams by bucket and mark, where each bucket begins, and the marks in order."""
+    marks = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((hashes, marks, bucket))
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1)), marks[order]
+
+
 def bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Order that puts hashes of one bucket together, and where each bucket begins."""
     bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
@@ -183,17 +199,47 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
                         F.coalesce(F.col(learn), F.lit(False)).alias("learn")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
+    def mark(group: pd.DataFrame) -> pd.DataFrame:
+        block, rows = Block(list(group["text"]), order), []
+        for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
+            if k:
+                sort, ends, marks = mark_order(block.grams[k][0], buckets)
+                # The lowest two bits say whether the block itself has none, one or more.
+                marked = 4 * marks + np.minimum(counts[sort], 2).astype(np.int64)
+                for b in range(buckets):
+                    part = np.sort(marked[ends[b] : ends[b + 1]])
+                    rows.append((group["block"].iat[0], b, k, packed(np.diff(part, prepend=0))))
+        return pd.DataFrame(rows, columns=["block", "bucket", "level", "marks"])
+
+    def find_repeated(group: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.cumsum(unpacked(m)) for m in group["marks"]]
+        marked = np.concatenate(parts)
+        _, place = np.unique(marked >> 2, return_inverse=True)
+        repeated = (np.bincount(place, marked & 3) > 1)[place]
+        ends = np.cumsum([0, *map(len, parts)])
+        return group[["block", "bucket", "level"]].assign(
+            wanted=[np.packbits(repeated[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)])
+
+    def wanted_grams(hashes: np.ndarray, wanted: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Per bucket the places of the n-grams that are sent in full."""
+        sort, ends, _ = mark_order(hashes, buckets)
+        flags = dict(zip(wanted["bucket"], wanted["wanted"], strict=True))
+        for b in range(buckets):
+            part = sort[ends[b] : ends[b + 1]]
+            chosen = np.unpackbits(np.frombuffer(flags[b], dtype=np.uint8), count=len(part)).astype(bool) if b in flags else slice(None)
+            yield b, part[chosen]
+
+    def count(group: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         block, rows = Block(list(group["text"]), order), []
         for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
             hashes, above, *_ = block.grams[k]
             contexts = block.grams[k - 1][0][above] if k else hashes[:0]
-            sort, ends = bucket_order(hashes, buckets)
-            for b in range(buckets):
-                part = sort[ends[b] : ends[b + 1]]
+            asked_for = wanted[wanted["level"] == k]
+            flags = dict(zip(asked_for["bucket"], asked_for["wanted"], strict=True))
+            for b, part in wanted_grams(hashes, asked_for):
                 rows.append((group["block"].iat[0], b, k, hashes[part].tobytes(), contexts[part].tobytes() if k else b"",
-                             packed(counts[part])))
-        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts"])
+                             packed(counts[part]), flags.get(b)))
+        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts", "wanted"])
 
     def discount(group: pd.DataFrame) -> pd.DataFrame:
         level, rows = group["level"].iat[0], []
@@ -212,7 +258,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
                             len(found)).astype(np.int64)
         ends = np.cumsum([0, *(len(h) // 8 for h in group["hashes"])])
         parts = [place[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-        return group[["block", "bucket", "level"]].assign(
+        return group[["block", "bucket", "level", "wanted"]].assign(
             sums=[packed(sums[p]) for p in parts], below=[packed(below[p]) for p in parts],
             tokens=int(sums.sum()), distinct=int((sums > 0).sum()))
 
@@ -220,20 +266,23 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         block, totals = Block(list(group["text"]), order), []
         for k, (hashes, *_) in enumerate(block.grams):
             level = sums[sums["level"] == k].sort_values("bucket")
-            sort, _ = bucket_order(hashes, buckets)
+            sent = [part for _, part in wanted_grams(hashes, level[level["wanted"].notna()])]
             values = np.zeros((2, len(hashes)), dtype=np.int64)
-            values[:, sort] = numbers_of(level["sums"]), numbers_of(level["below"])
+            values[:, np.concatenate(sent)] = numbers_of(level["sums"]), numbers_of(level["below"])
             totals.append(values)
         words = sums[sums["level"] == 0]
         tokens, distinct = int(words["tokens"].sum()), int(words["distinct"].sum())
         return pd.DataFrame({"doc_id": group["doc_id"].astype("Int64"), "learn": group["learn"], "n_tokens": block.sizes,
                              **score_block(block, totals, tokens, distinct), "train_tokens": tokens})
 
-    asked = dealt.groupBy("block").applyInPandas(
-        count, "block long, bucket long, level int, hashes binary, contexts binary, counts binary").groupBy("bucket", "level")
+    wanted = dealt.groupBy("block").applyInPandas(mark, "block long, bucket long, level int, marks binary").groupBy(
+        "bucket", "level").applyInPandas(find_repeated, "block long, bucket long, level int, wanted binary")
+    asked = dealt.groupBy("block").cogroup(wanted.groupBy("block")).applyInPandas(
+        count, "block long, bucket long, level int, hashes binary, contexts binary, counts binary, wanted binary").groupBy(
+        "bucket", "level")
     followers = asked.applyInPandas(discount, "bucket long, level int, contexts binary, less binary")
     answers = asked.cogroup(followers.groupBy("bucket", "level")).applyInPandas(
-        add, "block long, bucket long, level int, sums binary, below binary, tokens long, distinct long")
+        add, "block long, bucket long, level int, wanted binary, sums binary, below binary, tokens long, distinct long")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
