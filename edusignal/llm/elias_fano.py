@@ -66,12 +66,15 @@ class EliasFano:
         high, low = (x >> np.uint64(self.low_bits)).astype(np.int64), x & np.uint64((1 << self.low_bits) - 1)
         start = np.where(high > 0, self._clear_bit(np.maximum(high - 1, 0)) - (high - 1), 0)
         end = self._clear_bit(high) - high
-        place, equal = start.copy(), np.zeros(len(x), dtype=bool)
-        open_rows = np.flatnonzero(place < end)
+        # Numbers with the same high part stand together; many do where a context has many followers.
+        place, stop = start.copy(), end.copy()
+        open_rows = np.flatnonzero(place < stop)
         while len(open_rows):
-            here = self._low_part(place[open_rows])
-            equal[open_rows] = here == low[open_rows]
-            open_rows = open_rows[here < low[open_rows]]
-            place[open_rows] += 1
-            open_rows = open_rows[place[open_rows] < end[open_rows]]
+            middle = (place[open_rows] + stop[open_rows]) >> 1
+            before = self._low_part(middle) < low[open_rows]
+            place[open_rows] = np.where(before, middle + 1, place[open_rows])
+            stop[open_rows] = np.where(before, stop[open_rows], middle)
+            open_rows = open_rows[place[open_rows] < stop[open_rows]]
+        equal = place < end
+        equal[equal] = self._low_part(place[equal]) == low[equal]
         return place, equal

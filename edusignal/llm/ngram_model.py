@@ -34,9 +34,10 @@ ORDER = 3
 # Added to the count of every word, and of one unknown word.
 SMOOTHING = 0.1
 # Characters of text per block; there is a bucket of n-grams for every two blocks.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 12_000_000
 # The end of a text is a token of its own, and the context of a first word.
 END = np.uint64(1)
+GRAM_BITS = 48
 # Logarithms are kept in steps of 1/8192 and down to -8.
 LOG_STEPS = 8192
 
@@ -72,7 +73,8 @@ class Block:
             ends = np.full(len(word), -1, dtype=np.int64)
             ends[known] = n
             above, last = pairs // len(words), pairs % len(words)
-            hashes = mix(hashes[above] * np.uint64(0x9E3779B97F4A7C15) + words[last] + np.uint64(k))
+            # N-grams are told apart within a bucket, where 48 bits are plenty.
+            hashes = mix(hashes[above] * np.uint64(0x9E3779B97F4A7C15) + words[last] + np.uint64(k)) >> np.uint64(64 - GRAM_BITS)
             self.grams.append((hashes, above, last, ends))
             context = np.append(-1, ends[:-1])
             context[starts] = -1
@@ -98,8 +100,13 @@ def added(hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, first, place, np.bincount(place, numbers, len(found)).astype(np.int64)
 
 
-def joined(parts: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), dtype=np.uint64)
+def gaps(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the packed steps from one to the next."""
+    return packed(np.diff(hashes, prepend=hashes.dtype.type(0)))
+
+
+def hashes_of(parts: pd.Series) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(np.cumsum(unpacked(p).view(np.uint64)) for p in parts)])
 
 
 def numbers_of(parts: pd.Series) -> np.ndarray:
@@ -108,21 +115,13 @@ def numbers_of(parts: pd.Series) -> np.ndarray:
 
 # Bits of an n-gram's mark. Two different ones in one bucket that share it are merely sent in
 # full for nothing.
-MARK_BITS = 32
-
-
-def mark_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of n-grams by bucket and mark, where each bucket begins, and the marks in order."""
-    marks = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-    bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((hashes, marks, bucket))
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1)), marks[order]
+MARK_BITS = 26
 
 
 def bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that puts hashes of one bucket together, and where each bucket begins."""
+    """Order of hashes by bucket and size, and where each bucket begins."""
     bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((hashes, bucket))
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
@@ -203,7 +202,8 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         block, rows = Block(list(group["text"]), order), []
         for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
             if k:
-                sort, ends, marks = mark_order(block.grams[k][0], buckets)
+                sort, ends = bucket_order(block.grams[k][0], buckets)
+                marks = (block.grams[k][0][sort] >> np.uint64(GRAM_BITS - MARK_BITS)).astype(np.int64)
                 # The lowest two bits say whether the block itself has none, one or more.
                 marked = 4 * marks + np.minimum(counts[sort], 2).astype(np.int64)
                 for b in range(buckets):
@@ -222,7 +222,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
 
     def wanted_grams(hashes: np.ndarray, wanted: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         """Per bucket the places of the n-grams that are sent in full."""
-        sort, ends, _ = mark_order(hashes, buckets)
+        sort, ends = bucket_order(hashes, buckets)
         flags = dict(zip(wanted["bucket"], wanted["wanted"], strict=True))
         for b in range(buckets):
             part = sort[ends[b] : ends[b + 1]]
@@ -237,26 +237,26 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
             asked_for = wanted[wanted["level"] == k]
             flags = dict(zip(asked_for["bucket"], asked_for["wanted"], strict=True))
             for b, part in wanted_grams(hashes, asked_for):
-                rows.append((group["block"].iat[0], b, k, hashes[part].tobytes(), contexts[part].tobytes() if k else b"",
+                rows.append((group["block"].iat[0], b, k, gaps(hashes[part]), packed(contexts[part]) if k else b"",
                              packed(counts[part]), flags.get(b)))
         return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts", "wanted"])
 
     def discount(group: pd.DataFrame) -> pd.DataFrame:
         level, rows = group["level"].iat[0], []
         if level:
-            _, first, _, sums = added(joined(group["hashes"]), numbers_of(group["counts"]))
+            _, first, _, sums = added(hashes_of(group["hashes"]), numbers_of(group["counts"]))
             twice = sums > 1
-            contexts, _, _, less = added(joined(group["contexts"])[first[twice]], sums[twice] - 1)
+            contexts, _, _, less = added(numbers_of(group["contexts"]).view(np.uint64)[first[twice]], sums[twice] - 1)
             sort, ends = bucket_order(contexts, buckets)
             parts = [(b, sort[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
-            rows = [(b, level - 1, contexts[part].tobytes(), packed(less[part])) for b, part in parts]
+            rows = [(b, level - 1, gaps(contexts[part]), packed(less[part])) for b, part in parts]
         return pd.DataFrame(rows, columns=["bucket", "level", "contexts", "less"])
 
     def add(group: pd.DataFrame, followers: pd.DataFrame) -> pd.DataFrame:
-        found, _, place, sums = added(joined(group["hashes"]), numbers_of(group["counts"]))
-        below = np.bincount(np.searchsorted(found, joined(followers["contexts"])), numbers_of(followers["less"]),
+        found, _, place, sums = added(hashes_of(group["hashes"]), numbers_of(group["counts"]))
+        below = np.bincount(np.searchsorted(found, hashes_of(followers["contexts"])), numbers_of(followers["less"]),
                             len(found)).astype(np.int64)
-        ends = np.cumsum([0, *(len(h) // 8 for h in group["hashes"])])
+        ends = np.cumsum([0, *(len(h) // 8 for h in group["hashes"])])  # packed numbers take 8 bytes each
         parts = [place[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         return group[["block", "bucket", "level", "wanted"]].assign(
             sums=[packed(sums[p]) for p in parts], below=[packed(below[p]) for p in parts],
