@@ -34,10 +34,11 @@ ORDER = 3
 # Added to the count of every word, and of one unknown word.
 SMOOTHING = 0.1
 # Characters of text per block; there is a bucket of n-grams for every two blocks.
-BLOCK_CHARACTERS = 12_000_000
+BLOCK_CHARACTERS = 16_000_000
 # The end of a text is a token of its own, and the context of a first word.
 END = np.uint64(1)
-GRAM_BITS = 48
+# Words and longer n-grams are told apart within a bucket, by hashes of so many bits.
+WORD_BITS, GRAM_BITS = 48, 40
 # Logarithms are kept in steps of 1/8192 and down to -8.
 LOG_STEPS = 8192
 
@@ -54,7 +55,7 @@ class Block:
         for a, b in batches(texts):
             w = Words(texts[a:b])
             part = np.full(w.first[-1] + b - a, END)
-            part[np.arange(w.first[-1]) + np.repeat(np.arange(b - a), w.counts)] = w.hashes()
+            part[np.arange(w.first[-1]) + np.repeat(np.arange(b - a), w.counts)] = w.hashes() >> np.uint64(64 - WORD_BITS)
             tokens.append(part)
             sizes.append(w.counts + 1)
         self.sizes = np.concatenate(sizes)
@@ -73,7 +74,6 @@ class Block:
             ends = np.full(len(word), -1, dtype=np.int64)
             ends[known] = n
             above, last = pairs // len(words), pairs % len(words)
-            # N-grams are told apart within a bucket, where 48 bits are plenty.
             hashes = mix(hashes[above] * np.uint64(0x9E3779B97F4A7C15) + words[last] + np.uint64(k)) >> np.uint64(64 - GRAM_BITS)
             self.grams.append((hashes, above, last, ends))
             context = np.append(-1, ends[:-1])
@@ -206,7 +206,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
                 marks = (block.grams[k][0][sort] >> np.uint64(GRAM_BITS - MARK_BITS)).astype(np.int64)
                 # The lowest two bits say whether the block itself has none, one or more.
                 marked = 4 * marks + np.minimum(counts[sort], 2).astype(np.int64)
-                for b in range(buckets):
+                for b in np.flatnonzero(np.diff(ends)):
                     part = np.sort(marked[ends[b] : ends[b + 1]])
                     rows.append((group["block"].iat[0], b, k, packed(np.diff(part, prepend=0))))
         return pd.DataFrame(rows, columns=["block", "bucket", "level", "marks"])
@@ -220,14 +220,17 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         return group[["block", "bucket", "level"]].assign(
             wanted=[np.packbits(repeated[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)])
 
-    def wanted_grams(hashes: np.ndarray, wanted: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        """Per bucket the places of the n-grams that are sent in full."""
+    def wanted_grams(hashes: np.ndarray, level: int, wanted: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Per bucket the places of the n-grams that are sent in full: all words, and of the
+        longer ones those that may repeat."""
         sort, ends = bucket_order(hashes, buckets)
         flags = dict(zip(wanted["bucket"], wanted["wanted"], strict=True))
-        for b in range(buckets):
+        for b in np.flatnonzero(np.diff(ends)):
             part = sort[ends[b] : ends[b + 1]]
-            chosen = np.unpackbits(np.frombuffer(flags[b], dtype=np.uint8), count=len(part)).astype(bool) if b in flags else slice(None)
-            yield b, part[chosen]
+            if level:
+                part = part[np.unpackbits(np.frombuffer(flags.get(b, b"\0" * len(part)), dtype=np.uint8), count=len(part)).astype(bool)]
+            if len(part):
+                yield b, part
 
     def count(group: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         block, rows = Block(list(group["text"]), order), []
@@ -236,7 +239,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
             contexts = block.grams[k - 1][0][above] if k else hashes[:0]
             asked_for = wanted[wanted["level"] == k]
             flags = dict(zip(asked_for["bucket"], asked_for["wanted"], strict=True))
-            for b, part in wanted_grams(hashes, asked_for):
+            for b, part in wanted_grams(hashes, k, asked_for):
                 rows.append((group["block"].iat[0], b, k, gaps(hashes[part]), packed(contexts[part]) if k else b"",
                              packed(counts[part]), flags.get(b)))
         return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts", "wanted"])
@@ -266,9 +269,9 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         block, totals = Block(list(group["text"]), order), []
         for k, (hashes, *_) in enumerate(block.grams):
             level = sums[sums["level"] == k].sort_values("bucket")
-            sent = [part for _, part in wanted_grams(hashes, level[level["wanted"].notna()])]
+            sent = np.concatenate([hashes[:0].astype(np.int64), *(part for _, part in wanted_grams(hashes, k, level))])
             values = np.zeros((2, len(hashes)), dtype=np.int64)
-            values[:, np.concatenate(sent)] = numbers_of(level["sums"]), numbers_of(level["below"])
+            values[:, sent] = numbers_of(level["sums"]), numbers_of(level["below"])
             totals.append(values)
         words = sums[sums["level"] == 0]
         tokens, distinct = int(words["tokens"].sum()), int(words["distinct"].sum())
