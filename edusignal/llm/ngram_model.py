@@ -225,11 +225,12 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         longer ones those that may repeat."""
         sort, ends = bucket_order(hashes, buckets)
         flags = dict(zip(wanted["bucket"], wanted["wanted"], strict=True))
-        for b in np.flatnonzero(np.diff(ends)):
+        # Every bucket of words is asked, since all of them count towards the corpus.
+        for b in np.flatnonzero(np.diff(ends)) if level else range(buckets):
             part = sort[ends[b] : ends[b + 1]]
             if level:
                 part = part[np.unpackbits(np.frombuffer(flags.get(b, b"\0" * len(part)), dtype=np.uint8), count=len(part)).astype(bool)]
-            if len(part):
+            if len(part) or not level:
                 yield b, part
 
     def count(group: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
