@@ -18,7 +18,10 @@ from edusignal.operators.sequencing import number_rows
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 RUN = 3
 # Rows that meet in one join key on the way up; above that, nodes are repeated per stretch.
-STRETCH = RUN**8
+LOW_LEVELS = 8
+STRETCH = RUN**LOW_LEVELS
+# A node takes about 150 bytes.
+BROADCAST_NODES = 100_000
 
 _ROWS_LIMIT = "spark.sql.cteRecursionRowLimit"
 
@@ -93,33 +96,49 @@ def union_all(tables: list[DataFrame], *columns: str) -> DataFrame:
     return out
 
 
-def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per leaf number: ``folded``, the root that its found hash leads to, and ``siblings``,
-    the hashes that were folded in, from the leaf up, left to right."""
-    spark = leaves.sparkSession
-    stretches = F.sequence(F.floor(F.col("low") / STRETCH), F.floor(F.col("high") / STRETCH))
-    nodes = stored(nodes.withColumn("stretch", F.explode(stretches)).withColumn("node", F.col("first") + F.col("place")).select(
-        "level", "node", "stretch", "children", "up_level", "up_node", "position"), "manifest-nodes")
+def ascend(start: DataFrame, nodes: DataFrame, hint: str = "") -> DataFrame:
+    """Climb from every row of ``start`` as far as ``nodes`` reach, one row per step.
+
+    A step folds the hash so far with the other children of the parent, which become the
+    step's ``siblings``; the starting rows have none.
+    """
+    spark = start.sparkSession
     limit = spark.conf.get(_ROWS_LIMIT)
     spark.conf.set(_ROWS_LIMIT, -1)
     try:
-        steps = stored(spark.sql(f"""
+        return stored(spark.sql(f"""
             WITH RECURSIVE climb (number, step, up_level, up_node, position, folded, siblings) AS (
-                SELECT number, 0, up_level, up_node, position, found, X'' FROM {{leaves}}
+                SELECT number, step, up_level, up_node, position, folded, CAST(NULL AS BINARY) FROM {{start}}
                 UNION ALL
-                SELECT c.number, c.step + 1, n.up_level, n.up_node, n.position,
+                SELECT {hint} c.number, c.step + 1, n.up_level, n.up_node, n.position,
                        unhex(sha2(lower(hex(aggregate(
                            transform(n.children, (h, i) -> if(i = c.position, c.folded, h)), X'', (a, h) -> a || h))), 256)),
                        aggregate(filter(n.children, (h, i) -> i <> c.position), X'', (a, h) -> a || h)
                 FROM climb c JOIN {{nodes}} n
                   ON n.level = c.up_level AND n.node = c.up_node AND n.stretch = c.number div {STRETCH}
             )
-            SELECT number, step, folded, siblings FROM climb WHERE step > 0
-        """, leaves=leaves.select("number", "up_level", "up_node", "position", "found"), nodes=nodes),
-            "manifest-climb")
+            SELECT * FROM climb
+        """, start=start, nodes=nodes), "manifest-climb")
     finally:
         spark.conf.set(_ROWS_LIMIT, limit)
-    return steps.groupBy("number").agg(
+
+
+def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per leaf number: ``folded``, the root that its found hash leads to, and ``siblings``,
+    the hashes that were folded in, from the leaf up, left to right.
+
+    The many nodes near the leaves are joined by shuffle. Those above are few, and sent to
+    every task as long as there are no more than BROADCAST_NODES of them.
+    """
+    stretches = F.sequence(F.floor(F.col("low") / STRETCH), F.floor(F.col("high") / STRETCH))
+    nodes = stored(nodes.withColumn("stretch", F.explode(stretches)).withColumn("node", F.col("first") + F.col("place")).select(
+        "level", "node", "stretch", "children", "up_level", "up_node", "position"), "manifest-nodes")
+    upper = nodes.where(F.col("level") > LOW_LEVELS)
+    start = leaves.select("number", F.lit(0).alias("step"), "up_level", "up_node", "position", F.col("found").alias("folded"))
+    low = ascend(start, nodes.where(F.col("level") <= LOW_LEVELS))
+    high = ascend(low.where(F.col("up_level") > LOW_LEVELS).drop("siblings"), upper,
+                  "/*+ BROADCAST(n) */" if upper.count() <= BROADCAST_NODES else "")
+    return low.unionByName(high).where("siblings is not null").groupBy("number").agg(
         F.max(F.struct("step", "folded"))["folded"].alias("folded"),
         joined(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"]).alias("siblings"))
 

@@ -161,9 +161,10 @@ def plain_manifest(rows, found):
     return collections.Counter(out)
 
 
-@pytest.mark.parametrize(("sources", "stretch"), [(["a", "b", None, "Z", "é", "a", "a", "a"], 1), (["a"], 6561)])
-def test_manifest_equals_one_built_in_memory(spark, sources, stretch, monkeypatch):
-    monkeypatch.setattr("edusignal.llm.manifest.STRETCH", stretch)
+@pytest.mark.parametrize(("sources", "levels", "most"), [(["a", "b", None, "Z", "é", "a", "a", "a"], 2, 0), (["a"], 8, 100)])
+def test_manifest_equals_one_built_in_memory(spark, sources, levels, most, monkeypatch):
+    for name, value in (("LOW_LEVELS", levels), ("STRETCH", 3**levels), ("BROADCAST_NODES", most)):
+        monkeypatch.setattr(f"edusignal.llm.manifest.{name}", value)
     rng = random.Random(4)
     rows = [(rng.choice([None, *range(60)]), rng.choice([None, "", "a\nb", "c\n", "plain"]), rng.choice(["en", None]), rng.choice(sources), i % 3)
             for i in range(90)]
