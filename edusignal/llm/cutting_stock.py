@@ -13,17 +13,50 @@ from __future__ import annotations
 import numpy as np
 
 
+def length_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """The longest length of each of at most ``most`` classes of neighbouring lengths, chosen
+    so that planning every piece with the longest length of its class wastes least."""
+    if len(lengths) <= most:
+        return lengths
+    pieces, units = (np.concatenate([[0.0], np.cumsum(x)]) for x in (counts, counts * lengths))
+    # waste[i, j]: one class takes the lengths from place i to place j.
+    waste = (pieces[None, 1:] - pieces[:-1, None]) * lengths - (units[None, 1:] - units[:-1, None])
+    waste[np.tril_indices(len(lengths), -1)] = np.inf
+    least, starts = waste[0], []
+    for _ in range(most - 1):
+        total = np.concatenate([[0.0], least[:-1]])[:, None] + waste
+        starts.append(total.argmin(axis=0))
+        least = total.min(axis=0)
+    ends, last = [], len(lengths) - 1
+    for start in [*reversed(starts), np.zeros(len(lengths), dtype=np.int64)]:
+        if last >= 0:
+            ends.append(last)
+            last = int(start[last]) - 1
+    return lengths[ends[::-1]]
+
+
 def best_pattern(prices: np.ndarray, lengths: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The pieces of highest total price that fit into ``room`` units."""
     value, last = np.zeros(room + 1), np.full(room + 1, -1)
-    for u in range(1, room + 1):
-        value[u] = value[u - 1]
-        fit = np.searchsorted(lengths, u, side="right")
-        if fit:
-            sums = value[u - lengths[:fit]] + prices[:fit]
-            i = int(np.argmax(sums))
-            if sums[i] > value[u] + 1e-12:
-                value[u], last[u] = sums[i], i
+    # A length that costs no less than a shorter one can't be worth taking, nor can a free one.
+    ahead = np.maximum.accumulate(np.concatenate([[0.0], prices]))[:-1]
+    worth = np.flatnonzero(prices > ahead + 1e-12)
+    sizes, gains = lengths[worth], prices[worth]
+    u = 1
+    while len(worth) and u <= room:
+        # So many units ahead depend only on what is known already.
+        end = min(u + int(sizes[0]), room + 1)
+        fit = sizes[: np.searchsorted(sizes, end)]
+        before = np.arange(u, end)[:, None] - fit
+        sums = np.where(before >= 0, value[np.maximum(before, 0)] + gains[: len(fit)], -1.0)
+        if len(fit):
+            best = sums.argmax(axis=1)
+            value[u:end], last[u:end] = sums[np.arange(end - u), best], worth[best]
+        # Where no length ends, the value before it holds on.
+        held = np.maximum.accumulate(np.append(value[u - 1], value[u:end]))[1:]
+        last[u:end][held > value[u:end] + 1e-12] = -1
+        value[u:end] = held
+        u = end
     pattern, u = np.zeros(len(lengths), dtype=np.int64), room
     while u > 0:
         if last[u] < 0:
@@ -34,7 +67,7 @@ def best_pattern(prices: np.ndarray, lengths: np.ndarray, room: int) -> tuple[fl
     return float(value[room]), pattern
 
 
-def solve(lengths: np.ndarray, demand: np.ndarray, room: int, gap: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def solve(lengths: np.ndarray, demand: np.ndarray, room: int, gap: float = 2e-3) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and how often to use each, as fractions, within ``gap`` of the best."""
     m = len(lengths)
     patterns = np.diag(room // lengths).astype(float)
@@ -70,15 +103,18 @@ def plan(lengths: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray
     rows: list[np.ndarray] = []
     free: list[int] = []
     for i in np.argsort(-lengths):
-        for _ in range(int(left[i])):
-            fits = [(f, k) for k, f in enumerate(free) if f >= lengths[i]]
-            if fits:
-                k = min(fits)[1]
-            else:
-                k = len(free)
-                free.append(room)
-                rows.append(np.zeros(len(lengths), dtype=np.int64))
-            free[k] -= int(lengths[i])
-            rows[k][i] += 1
+        length, count = int(lengths[i]), int(left[i])
+        # The fullest sequence that takes the length takes as many pieces as it can.
+        for k in sorted(range(len(free)), key=lambda k: free[k]):
+            here = min(count, free[k] // length)
+            rows[k][i] += here
+            free[k] -= here * length
+            count -= here
+        while count:
+            here = min(count, room // length)
+            rows.append(np.zeros(len(lengths), dtype=np.int64))
+            rows[-1][i] = here
+            free.append(room - here * length)
+            count -= here
     used = times > 0
     return np.vstack([patterns[used], *rows]), np.concatenate([times[used], np.ones(len(rows), dtype=np.int64)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -123,6 +124,35 @@ def test_packing_holds_every_token_once(spark, odd_rows):
         assert sum(n for _, n in parts) <= 1024
 
 
+@pytest.mark.parametrize(("low", "high"), [(1, 1), (2, 12), (10, 60), (100, 900)])
+def test_packing_leaves_little_padding(low, high):
+    rng = np.random.default_rng(2)
+    pieces = rng.integers(low, high + 1, 100_000)
+    found, counts = np.unique(pieces, return_counts=True)
+    lengths = cutting_stock.length_classes(found, counts, 128)
+    patterns, times = cutting_stock.plan(lengths, np.bincount(np.searchsorted(lengths, found), counts).astype(int), 1024)
+    assert (patterns @ lengths <= 1024).all() and pieces.sum() > 0.985 * 1024 * times.sum()
+
+
+def test_length_classes_waste_least():
+    rng = np.random.default_rng(4)
+    lengths, counts = np.sort(rng.choice(40, 8, replace=False)) + 1, rng.integers(1, 50, 8)
+
+    def waste(ends):
+        return int((counts * (ends[np.searchsorted(ends, lengths)] - lengths)).sum())
+
+    for most in range(1, 10):
+        got = cutting_stock.length_classes(lengths, counts, most)
+        choices = [np.array([*c, lengths[-1]]) for k in range(min(most, 8)) for c in itertools.combinations(lengths[:-1], k)]
+        assert len(got) <= most and waste(got) == min(map(waste, choices))
+
+
+def test_short_texts_are_packed_tightly(spark):
+    pieces = pack(spark.range(3000).selectExpr("id as doc_id", "'a short note' as text"))
+    total, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert sequences == -(-total // 1024)
+
+
 def test_fast_token_ids_equal_those_of_the_tokenizer(odd_rows):
     from tokenizers import Tokenizer
 
