@@ -348,4 +348,6 @@ def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     nth = F.row_number().over(W.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.rand(0))).orderBy("doc_id", "text"))
-    return kept.withColumn("_nth", nth).where("_nth = 1 or doc_id is null").drop("_nth")
+    # The rows travel as one column, so that no name of theirs can clash with the number's.
+    numbered = kept.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), nth.alias("nth"))
+    return numbered.where("nth = 1 or row.doc_id is null").select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -107,6 +107,13 @@ def test_drop_copies_keeps_one_of_each_component(spark, odd_rows):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_dropping_copies_keeps_columns_of_any_name(spark):
+    rows = [(1, "a b c d e f", 7, 8), (1, "a b c d e f", 7, 8), (2, "a b c d e f", 5, 6), (None, "x", 3, 4), (None, "x", 3, 4)]
+    kept = drop_copies(spark.createDataFrame(rows, "doc_id long, text string, nth int, _nth int"))
+    assert kept.columns == ["doc_id", "text", "nth", "_nth"]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], *rows[3:]]))
+
+
 def test_packing_holds_every_token_once(spark, odd_rows):
     pieces = pack(frame(spark, odd_rows)).collect()
     encoder = Encoder()
