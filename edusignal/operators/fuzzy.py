@@ -67,7 +67,8 @@ def similar_texts(texts: DataFrame, others: DataFrame) -> DataFrame:
     short_right = right.where(F.length(other) <= LONGEST_SHORT).select("other", F.explode(remainders(other)).alias("key"))
     long_right = right.where(F.length(other) > LONGEST_SHORT).select("other", F.explode(whole_parts(other)).alias("key"))
     errors = F.levenshtein(text, other, SLIPS)
-    near = [a.join(b, "key").where(text != other).select("text", "other", errors.alias("errors")).where("errors > 0")
+    # A small table of texts has a great many remainders: too many to send whole to every task.
+    near = [a.join(b.hint("merge"), "key").where(text != other).select("text", "other", errors.alias("errors")).where("errors > 0")
             for a, b in ((short_left, short_right), (long_left, long_right))]
     same = left.join(right, text == other).select("text", "other", F.lit(0).alias("errors"))
     return near[0].unionAll(near[1]).distinct().unionAll(same)

@@ -38,6 +38,13 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_remainders_are_never_collected_for_a_broadcast(spark):
+    texts = spark.createDataFrame([("Anna Berg",)], "t string")
+    plan = similar_texts(texts, texts.limit(1))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "key#" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_signups_match_names_and_schools_together(spark):
     # Made-up people and sheets.
     def lead(code, name, school):
