@@ -252,23 +252,29 @@ def course_recommendations(spark: SparkSession, raw_root: str, top: int = 3) ->
     student has also bought them.
 
     Students who bought the same products get the same offers, so everything is worked out
-    once per distinct basket.
+    once per distinct basket. A basket of n products needs only the first n + ``top`` products
+    that follow each of its own: at most n of them are in the basket already.
     """
     leads, _, sales = silver_tables(spark, raw_root)
     bought = rollups.paid_orders(sales).where(F.col("product_name").isNotNull())
-    students = bought.groupBy(KEY).agg(F.array_sort(F.collect_set("product_name")).alias("basket"))
-    baskets = students.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
-    owned = baskets.withColumn("owned", F.explode("basket"))
-    together = owned.withColumn("product_name", F.explode("basket")).groupBy("owned", "product_name").agg(
-        F.sum("n").alias("n"))
+    students = bought.groupBy(KEY).agg(F.array_sort(F.collect_set("product_name")).alias("products"))
+    # A basket is named after one of its students.
+    baskets = students.groupBy("products").agg(F.count(F.lit(1)).alias("n"), F.min(KEY).alias("basket"))
+    owned = baskets.select("basket", "n", F.size("products").alias("size"), F.explode("products").alias("owned"))
+    together = owned.select("basket", "n", "owned").join(owned.select("basket", F.col("owned").alias("product_name")), "basket").groupBy(
+        "owned", "product_name").agg(F.sum("n").alias("n"))
     buyers = together.where(F.col("owned") == F.col("product_name")).select("owned", F.col("n").alias("buyers"))
-    rates = together.join(buyers, "owned").select("owned", "product_name", (F.col("n") / F.col("buyers")).alias("rate"))
-    scores = owned.join(rates, "owned").where(~F.array_contains("basket", F.col("product_name"))).groupBy(
-        "basket", "product_name").agg(F.max("rate").alias("score"))
+    rate = F.col("n") / F.col("buyers")
+    followers = together.where(F.col("owned") != F.col("product_name")).join(buyers, "owned").groupBy("owned").agg(
+        F.array_sort(F.collect_list(F.struct((-rate).alias("less"), "product_name"))).alias("followers"))
+    scores = owned.join(followers, "owned").select(
+        "basket", F.inline(F.slice("followers", F.lit(1), F.col("size") + top))).groupBy("basket", "product_name").agg(
+        (-F.min("less")).alias("score")).join(
+        owned.select("basket", F.col("owned").alias("product_name")), ["basket", "product_name"], "left_anti")
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "product_name")
     offers = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return students.join(leads.select(KEY), KEY, "left_semi").join(offers, "basket").select(
-        KEY, "rank", "product_name", "score")
+    buyers_of = students.join(leads.select(KEY), KEY, "left_semi").join(baskets.select("products", "basket"), "products")
+    return buyers_of.select(KEY, "basket").join(offers, "basket").select(KEY, "rank", "product_name", "score")
 
 
 def ordered_learning_events(spark: SparkSession, raw_root: str) -> DataFrame:

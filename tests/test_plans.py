@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from edusignal.plans import gold, silver
+from edusignal.plans import gold, journeys, silver
 from edusignal.plans.gold import build_student_360
 from edusignal.plans.silver import clean_leads, clean_learning, clean_sales
 from edusignal.sources.raw import read_raw
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_raw
 
 
 def _plan(df) -> str:
@@ -61,3 +61,21 @@ def test_gold_laws(spark, data_dir):
         | ~F.col("lead_priority_score").between(0, 75)
     )
     assert bad.count() == 0
+
+
+def test_recommendations_look_at_few_products_per_basket(spark, scratch):
+    # Made-up orders: students with two of 60 products each, and one who has nearly all.
+    pairs = [(i, p) for i in range(60) for p in (i, (i * 7 + 1) % 60)] + [(99, p) for p in range(58)]
+    sales = [(f"STU{i:06d}", f"ORD{n:09d}", "2024-01-01", f"P{p:02d}", "full_course", "1", "paid") for n, (i, p) in enumerate(pairs)]
+    root = write_raw(spark, scratch, [(f"STU{i:06d}", "A", None, None, None, None, None) for i in range(100)], [], sales)
+    owned = {i: {p for j, p in pairs if j == i} for i, _ in pairs}
+    buyers = {p: {i for i in owned if p in owned[i]} for p in range(60)}
+    want = []
+    for i, mine in owned.items():
+        rates = {p: max(len(buyers[p] & buyers[q]) / len(buyers[q]) for q in mine) for p in range(60) if p not in mine}
+        best = sorted((-rate, p) for p, rate in rates.items() if rate)[:3]
+        want += [(f"STU{i:06d}", rank, f"P{p:02d}", round(-less, 9)) for rank, (less, p) in enumerate(best, 1)]
+    got = journeys.course_recommendations(spark, root)
+    assert rows_of(got) == sorted(want)
+    # Per product owned, the followers are cut to the size of the basket and three more.
+    assert "slice(followers" in _plan(got)
