@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edusignal.functions import parse_lenient_timestamp
 from edusignal.operators.asof import nearest_event
 from edusignal.operators.rollups import paid_orders
 from edusignal.plans.gold import student_360
-from edusignal.plans.silver import key_format_filter, silver_tables
+from edusignal.plans.silver import clean_learning_rows, key_format_filter, silver_tables
 from edusignal.session import use_utc
+from edusignal.sources.raw import read_raw
 
 PATH_EVENTS = ("login", "video_play", "quiz_submit")
 PATH_HOURS = 168
@@ -99,27 +100,34 @@ def study_path_to_purchase(spark: SparkSession, raw_root: str) -> DataFrame:
 def peak_study_load(spark: SparkSession, raw_root: str) -> DataFrame:
     """The most learning events under way at once, per day, and when that was first so.
 
-    Starts and ends are added up per instant and followed hour by hour; each hour begins with
-    the load that the hours before it left.
+    Starts and ends are added up per instant and followed hour by hour. One row per hour is
+    left, which holds its own peak; the load that the hours before it left comes on top.
     """
-    _, learning, _ = silver_tables(spark, raw_root)
-    events = learning.select("event_time", "duration_minutes")
-    long = events.where("duration_minutes > 0")
+    use_utc(spark)
+    events = clean_learning_rows(read_raw(spark, raw_root, "learning"), ("event_time", "duration_minutes"))
     end = F.col("event_time") + F.make_dt_interval(mins=F.col("duration_minutes"))
-    changes = (
-        long.select(F.col("event_time").alias("time"), F.lit(1).alias("change"))
-        .unionAll(long.select(end.alias("time"), F.lit(-1).alias("change")))
-        .unionAll(events.select(F.date_trunc("day", "event_time").alias("time")).distinct().select("time", F.lit(0).alias("change")))
-        .groupBy("time").agg(F.sum("change").alias("change"))
-        .withColumn("block", F.floor(F.unix_micros("time") / F.lit(LOAD_BLOCK_SECONDS * 1_000_000)).cast("bigint"))
-    )
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = changes.groupBy("block").agg(F.sum("change").alias("change")).select(
-        "block", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+
+    def change(time: Column, by: int, begins: bool) -> Column:
+        return F.struct(time.alias("time"), F.lit(by).alias("change"), F.lit(begins).alias("begins"))
+
+    # An event of 0 minutes changes nothing, but its day counts.
+    both = F.array(change(F.col("event_time"), 1, True), change(end, -1, False))
+    instants = events.select(
+        F.inline(F.when(F.col("duration_minutes") > 0, both).otherwise(F.array(change(F.col("event_time"), 0, True))))
+    ).groupBy("time").agg(F.sum("change").alias("change"), F.max("begins").alias("begins")).withColumn(
+        "block", F.floor(F.unix_micros("time") / F.lit(LOAD_BLOCK_SECONDS * 1_000_000)).cast("bigint"))
     in_block = Window.partitionBy("block").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    loads = changes.withColumn("load", F.sum("change").over(in_block)).join(blocks, "block").select(
-        "time", F.to_date("time").alias("activity_date"), (F.col("load") + F.col("before")).alias("load"))
-    days = events.select(F.to_date("event_time").alias("activity_date")).distinct()
-    peak = F.min(F.struct((-F.col("load")).alias("load"), "time")).alias("peak")
-    return loads.join(days, "activity_date", "left_semi").groupBy("activity_date").agg(peak).select(
+    at_midnight = F.when(F.col("time") == F.date_trunc("day", "time"), F.col("change")).otherwise(0)
+    blocks = instants.withColumn("load", F.sum("change").over(in_block)).groupBy("block").agg(
+        F.to_date(F.min("time")).alias("activity_date"), F.max("begins").alias("begins"), F.sum("change").alias("change"),
+        F.min(F.struct((-F.col("load")).alias("load"), "time")).alias("peak"), F.sum(at_midnight).alias("at_midnight"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    # Nothing changes between midnight and the first block of a day, so that block knows the load at midnight.
+    days = blocks.withColumn("before", before).groupBy("activity_date").agg(
+        F.max("begins").alias("begins"),
+        F.min(F.struct((F.col("peak.load") - F.col("before")).alias("load"), F.col("peak.time").alias("time"))).alias("peak"),
+        F.min(F.struct("block", (-F.col("before") - F.col("at_midnight")).alias("load"))).alias("first"))
+    midnight = F.struct(F.col("first.load").alias("load"), F.col("activity_date").cast("timestamp").alias("time"))
+    return days.where("begins").withColumn("peak", F.least("peak", midnight)).select(
         "activity_date", (-F.col("peak.load")).alias("peak_events"), F.col("peak.time").alias("peak_at"))

@@ -121,3 +121,9 @@ def test_erasing_leaves_no_row_and_rebuilds_gold(spark, scratch):
         if file.is_file():
             table = spark.read.parquet(str(file))
             assert "student_code" not in table.columns or table.where("student_code ilike '%stu000001%'").count() == 0, file
+
+
+def test_peak_load_reads_the_events_once(spark, scratch):
+    root = write_raw(spark, scratch, [], LEARNING, [])
+    plan = buying.peak_study_load(spark, root)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
