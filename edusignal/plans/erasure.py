@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edusignal.functions import is_valid_student_code
 from edusignal.plans.gold import build_student_360
 from edusignal.session import use_utc
 from edusignal.sources.layers import GOLD_TABLES, SILVER_TABLES, replace_tables
@@ -16,7 +17,9 @@ QUARANTINE = "quarantine/learning_activity"
 
 def meant_student_code(code: str | Column) -> Column:
     """The student whom a badly typed code means: without white space of any kind, in upper case."""
-    return F.translate(F.regexp_replace(code, r"(?U)\s", ""), LOWER, UPPER)
+    # Most codes are well typed, which is quicker to see than to mend.
+    return F.when(is_valid_student_code(code), code if isinstance(code, Column) else F.col(code)).otherwise(
+        F.translate(F.regexp_replace(code, r"(?U)\s", ""), LOWER, UPPER))
 
 
 def erase_students(spark: SparkSession, root: str, raw_root: str, students: DataFrame) -> dict[str, int]:
