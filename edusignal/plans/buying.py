@@ -9,12 +9,15 @@ from edusignal.functions import parse_lenient_timestamp
 from edusignal.operators.asof import nearest_event
 from edusignal.operators.rollups import paid_orders
 from edusignal.plans.gold import student_360
-from edusignal.plans.silver import clean_learning_rows, key_format_filter, silver_tables
+from edusignal.plans.silver import clean_learning_rows, clean_sales, key_format_filter, silver_tables
 from edusignal.session import use_utc
 from edusignal.sources.raw import read_raw
 
 PATH_EVENTS = ("login", "video_play", "quiz_submit")
+PURCHASE = "purchase"
 PATH_HOURS = 168
+# Length of the stretches that are searched for paths, in times of PATH_HOURS.
+PATH_STRETCH = 2
 LOAD_BLOCK_SECONDS = 3600
 
 
@@ -77,24 +80,38 @@ def first_purchase_curve(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def study_path_to_purchase(spark: SparkSession, raw_root: str) -> DataFrame:
     """How far each student gets from a login over a video and a quiz to a purchase within a
-    week, with the earliest path that gets that far."""
-    _, learning, sales = silver_tables(spark, raw_root)
-    steps = [learning.where(F.col("event_name") == name).select("student_code", F.col("event_time").alias("time")).distinct()
-             for name in PATH_EVENTS]
-    steps.append(paid_orders(sales).where("order_date is not null").select("student_code", F.col("order_date").alias("time")).distinct())
-    paths = steps[0].select("student_code", F.col("time").alias("start"), F.col("time").alias("at"), F.lit(1).alias("steps"),
-                            F.col("time").alias("end"))
-    in_time = F.col("event.time") <= F.col("start") + F.make_dt_interval(hours=F.lit(PATH_HOURS))
-    for step in steps[1:]:
-        # A path that has ended has no time to go on from.
-        paths = nearest_event(paths, step, "student_code", "at", "time", later=True).select(
-            "student_code", "start", F.when(in_time, F.col("event.time")).alias("at"),
-            (F.col("steps") + F.coalesce(in_time, F.lit(False)).cast("int")).alias("steps"),
-            F.when(in_time, F.col("event.time")).otherwise(F.col("end")).alias("end"))
-    best = F.min(F.struct((-F.col("steps")).alias("steps"), "start", "end")).alias("best")
-    return paths.groupBy("student_code").agg(best).select(
-        "student_code", (-F.col("best.steps")).alias("steps_reached"), F.col("best.start").alias("path_start"),
-        F.col("best.end").alias("path_end"))
+    week, with the earliest path that gets that far.
+
+    A path is over a week after its login. So each stretch of two weeks is followed by itself,
+    together with the steps of the week after it, and one pass finds all that follows a login.
+    """
+    use_utc(spark)
+    events = clean_learning_rows(read_raw(spark, raw_root, "learning"), ("student_code", "event_time", "event_name"))
+    orders = paid_orders(clean_sales(read_raw(spark, raw_root, "sales"))).where("order_date is not null")
+    week = F.lit(PATH_HOURS * 3_600_000_000)
+    steps = events.where(F.col("event_name").isin(*PATH_EVENTS)).select(
+        "student_code", F.col("event_name").alias("step"), F.unix_micros("event_time").alias("at")
+    ).unionByName(orders.select("student_code", F.lit(PURCHASE).alias("step"), F.unix_micros("order_date").alias("at")))
+
+    def stretch(at: Column) -> Column:
+        return F.floor(at / (PATH_STRETCH * week)).cast("bigint")
+
+    first, *later_steps = (*PATH_EVENTS, PURCHASE)
+    own, reached_from = stretch(F.col("at")), stretch(F.col("at") - week)
+    paths = steps.withColumn("stretch", F.explode(
+        F.when((F.col("step") == first) | (own == reached_from), F.array(own)).otherwise(F.array(reached_from, own))))
+    after = Window.partitionBy("student_code", "stretch").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    # Times of the steps that follow a row. The earliest next step also has the earliest steps after it.
+    following: list[str] = []
+    for step in reversed(later_steps):
+        times = {f"{step}_{i}": F.min(F.when(F.col("step") == step, F.col(c))).over(after) for i, c in enumerate(["at", *following])}
+        paths, following = paths.withColumns(times), list(times)
+    in_time = [F.when(F.col(c) <= F.col("at") + week, F.col(c)) for c in following]
+    reached = sum((c.isNotNull().cast("int") for c in in_time), F.lit(1))
+    best = F.min(F.struct((-reached).alias("steps"), F.col("at").alias("start"), F.greatest("at", *in_time).alias("end"))).alias("best")
+    return paths.where(F.col("step") == first).groupBy("student_code").agg(best).select(
+        "student_code", (-F.col("best.steps")).alias("steps_reached"), F.timestamp_micros("best.start").alias("path_start"),
+        F.timestamp_micros("best.end").alias("path_end"))
 
 
 def peak_study_load(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from edusignal.plans import gold, journeys, silver
+from edusignal.plans import buying, gold, journeys, silver
 from edusignal.plans.gold import build_student_360
 from edusignal.plans.silver import clean_leads, clean_learning, clean_sales
 from edusignal.sources.raw import read_raw
+from tests.golden_rows import LEADS, LEARNING, SALES
 from tests.helpers import rows_of, write_raw
 
 
@@ -79,3 +80,8 @@ def test_recommendations_look_at_few_products_per_basket(spark, scratch):
     assert rows_of(got) == sorted(want)
     # Per product owned, the followers are cut to the size of the basket and three more.
     assert "slice(followers" in _plan(got)
+
+
+def test_study_paths_read_each_table_once(spark, scratch):
+    root = write_raw(spark, scratch, LEADS, LEARNING, SALES)
+    assert _plan(buying.study_path_to_purchase(spark, root)).count("FileScan parquet") == 2
