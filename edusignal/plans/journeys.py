@@ -18,6 +18,7 @@ from edusignal.operators.sequencing import number_rows
 from edusignal.plans.silver import (
     LEARNING_COLUMNS,
     TRIAL_TYPE,
+    clean_learning_rows,
     clean_sales,
     key_format_filter,
     latest_lead_order,
@@ -126,41 +127,42 @@ def order_outcomes(spark: SparkSession, raw_root: str) -> DataFrame:
 def purchase_activity_change(spark: SparkSession, raw_root: str, days: int = EFFECT_DAYS) -> DataFrame:
     """Learning events and minutes in the ``days`` before and after each paid order.
 
-    Whole days are added up from daily totals; only the order's own day and the two at the
-    far ends, which the period cuts, are looked up by instant.
+    A student's events are added up in order of time within blocks of ``days``. The periods of
+    an order begin and end at the same place of three successive blocks, so the sums up to
+    there and those of whole blocks give both.
     """
-    _, learning, sales = silver_tables(spark, raw_root)
-    anchor = rollups.anchor_value(learning)
-    orders = _dated_orders(sales).groupBy(KEY, "order_id").agg(F.min("order_date").alias("ordered_at"))
-    period = F.make_dt_interval(days=F.lit(days))
-
-    def day(time: str) -> Column:
-        return F.unix_date(F.to_date(time))
-
-    totals = [F.sum("events").alias("events"), F.sum("minutes").alias("minutes")]
-    instants = learning.groupBy(KEY, "event_time").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(F.col("duration_minutes").cast("bigint")).alias("minutes")
-    ).withColumn("day", day("event_time"))
-    daily = instants.groupBy(KEY, "day").agg(*totals).withColumn("block", F.floor(F.col("day") / days))
-
-    placed = orders.withColumn("order_day", day("ordered_at"))
-    block = F.floor(F.col("order_day") / days)
-    whole = placed.withColumn("block", F.explode(F.array(block - 1, block, block + 1))).join(daily, [KEY, "block"]).where(
-        (F.col("day") != F.col("order_day")) & (F.abs(F.col("day") - F.col("order_day")) < days)
-    ).select(KEY, "order_id", (F.col("day") > F.col("order_day")).alias("after"), "events", "minutes")
-    ends = F.array(F.col("order_day") - days, F.col("order_day"), F.col("order_day") + days)
-    cut = placed.withColumn("day", F.explode(ends)).join(instants, [KEY, "day"]).where(
-        (F.col("event_time") >= F.col("ordered_at") - period) & (F.col("event_time") < F.col("ordered_at") + period)
-    ).select(KEY, "order_id", (F.col("event_time") >= F.col("ordered_at")).alias("after"), "events", "minutes")
-
-    sums = whole.unionByName(cut).groupBy(KEY, "order_id").agg(*[
-        F.sum(F.when(F.col("after") == after, F.col(what))).alias(f"{what}_{name}")
-        for name, after in (("before", False), ("after", True)) for what in ("events", "minutes")])
-    return orders.join(sums, [KEY, "order_id"], "left").select(
-        KEY, "order_id", "ordered_at",
-        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
-          for c in ("events_before", "minutes_before", "events_after", "minutes_after")],
-        F.coalesce(F.col("ordered_at") + period <= anchor, F.lit(False)).alias("after_complete"))
+    use_utc(spark)
+    raw = read_raw(spark, raw_root, "learning")
+    anchor = rollups.anchor_value(clean_learning_rows(raw, ("event_time",)))
+    orders = _dated_orders(clean_sales(read_raw(spark, raw_root, "sales"))).groupBy(KEY, "order_id").agg(
+        F.unix_micros(F.min("order_date")).alias("ordered_at"))
+    period = F.lit(days * 86_400_000_000)
+
+    events = clean_learning_rows(raw, (KEY, "event_time", "duration_minutes")).select(
+        KEY, F.unix_micros("event_time").alias("at"), F.col("duration_minutes").cast("bigint").alias("minutes"))
+    limits = orders.withColumn("limit", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(
+        "at", F.col("ordered_at") + F.col("limit") * period)
+    both = events.unionByName(limits, allowMissingColumns=True).withColumn("block", F.floor(F.col("at") / period).cast("bigint"))
+    in_block = Window.partitionBy(KEY, "block").orderBy("at")
+    earlier = in_block.rangeBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measures = {"events": F.count("minutes"), "minutes": F.sum("minutes")}
+    sums = both.withColumns({
+        f"{what}_{name}": F.coalesce(measure.over(frame), F.lit(0).cast("bigint"))
+        for what, measure in measures.items() for name, frame in (("earlier", earlier), ("whole", whole))
+    }).where("limit is not null")
+
+    def between(what: str, begin: int, end: int) -> Column:
+        up_to, whole_block = F.col(f"{what}_earlier"), F.col(f"{what}_whole")
+        return F.sum(F.when(F.col("limit") == begin, whole_block - up_to).when(F.col("limit") == end, up_to))
+
+    ordered_at = F.timestamp_micros("ordered_at")
+    return sums.groupBy(KEY, "order_id", "ordered_at").agg(*[
+        between(what, begin, begin + 1).alias(f"{what}_{name}")
+        for name, begin in (("before", -1), ("after", 0)) for what in measures
+    ]).withColumns({
+        "ordered_at": ordered_at,
+        "after_complete": F.coalesce(ordered_at + F.make_dt_interval(days=F.lit(days)) <= anchor, F.lit(False))})
 
 
 # ---------------------------------------------------------------- months

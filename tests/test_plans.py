@@ -85,3 +85,11 @@ def test_recommendations_look_at_few_products_per_basket(spark, scratch):
 def test_study_paths_read_each_table_once(spark, scratch):
     root = write_raw(spark, scratch, LEADS, LEARNING, SALES)
     assert _plan(buying.study_path_to_purchase(spark, root)).count("FileScan parquet") == 2
+
+
+def test_activity_change_sorts_the_events_once(spark, scratch):
+    root = write_raw(spark, scratch, LEADS, LEARNING, SALES)
+    plan = _plan(journeys.purchase_activity_change(spark, root))
+    # The events, the orders, and the latest event of all.
+    assert plan.count("FileScan parquet") <= 3
+    assert "Join" not in plan
