@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from edusignal.session import fresh_folder
 
-BUCKET_SECONDS = 60
+BUCKET_SECONDS = 86_400
 
 
 def sequence_within_groups(df: DataFrame, group: str, time_col: str, tie_breakers: Sequence[Column] = (),
@@ -35,20 +35,19 @@ def sequence_within_groups(df: DataFrame, group: str, time_col: str, tie_breaker
     (equal in every output column) for the numbering to be deterministic.
     """
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(time_col).asc_nulls_last(), *tie_breakers)
-    local = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(in_bucket))
-    counts = local.groupBy(group, "_bucket").agg(
+    bucketed = df.withColumn("_bucket", bucket)
+    counts = bucketed.groupBy(group, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.lit(True) if needs is None else needs).alias("_met"))
     counts = counts.withColumn("_met", F.max("_met").over(Window.partitionBy(group)))
     before = Window.partitionBy(group).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.where("_met").select(
-        F.col(group).alias("_o_group"), F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-    )
-    on = F.col(group).eqNullSafe(F.col("_o_group")) & F.col("_bucket").eqNullSafe(F.col("_o_bucket"))
-    joined = local.join(offsets, on, "inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(seq_col))
+    offsets = counts.where("_met").select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # A bucket's offset stands before its rows as a row of its own, so that they need no join.
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy(
+        F.col("_offset").asc_nulls_last(), F.col(time_col).asc_nulls_last(), *tie_breakers)
+    numbered = bucketed.unionByName(offsets, allowMissingColumns=True).withColumn(
+        seq_col, (F.first("_offset").over(in_bucket) + F.row_number().over(in_bucket) - 1).cast("bigint"))
+    return numbered.where(F.col("_offset").isNull() & F.col(seq_col).isNotNull()).select(*df.columns, seq_col)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], number_col: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from edusignal.operators.sequencing import sequence_within_groups
 from edusignal.plans import buying, gold, journeys, silver
 from edusignal.plans.gold import build_student_360
 from edusignal.plans.silver import clean_leads, clean_learning, clean_sales
@@ -93,3 +94,11 @@ def test_activity_change_sorts_the_events_once(spark, scratch):
     # The events, the orders, and the latest event of all.
     assert plan.count("FileScan parquet") <= 3
     assert "Join" not in plan
+
+
+def test_numbering_within_groups_needs_no_join(spark):
+    rows = spark.createDataFrame([("a", None), (None, None), (None, None)], "who string, at timestamp")
+    numbered = sequence_within_groups(rows, "who", "at")
+    assert "Join" not in _plan(numbered)
+    assert rows_of(numbered.select("who", "seq")) == rows_of(
+        spark.createDataFrame([("a", 1), (None, 1), (None, 2)], "who string, seq bigint"))
