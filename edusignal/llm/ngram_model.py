@@ -18,6 +18,7 @@ by many tasks. Scores don't depend on how documents are dealt.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,22 @@ WORD_BITS, GRAM_BITS = 48, 40
 LOG_STEPS = 8192
 
 
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each text followed by END, and the tokens per text."""
+    tokens, sizes = [], []
+    for a, b in batches(texts):
+        w = Words(texts[a:b])
+        part = np.full(w.first[-1] + b - a, END)
+        part[np.arange(w.first[-1]) + np.repeat(np.arange(b - a), w.counts)] = w.hashes() >> np.uint64(64 - WORD_BITS)
+        tokens.append(part)
+        sizes.append(w.counts + 1)
+    return np.concatenate(tokens), np.concatenate(sizes)
+
+
+def gram_hashes(contexts: np.ndarray, words: np.ndarray, level: int) -> np.ndarray:
+    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words + np.uint64(level)) >> np.uint64(64 - GRAM_BITS)
+
+
 class Block:
     """The tokens of some texts and their distinct n-grams.
 
@@ -51,16 +68,9 @@ class Block:
     """
 
     def __init__(self, texts: list[str | None], order: int):
-        tokens, sizes = [], []
-        for a, b in batches(texts):
-            w = Words(texts[a:b])
-            part = np.full(w.first[-1] + b - a, END)
-            part[np.arange(w.first[-1]) + np.repeat(np.arange(b - a), w.counts)] = w.hashes() >> np.uint64(64 - WORD_BITS)
-            tokens.append(part)
-            sizes.append(w.counts + 1)
-        self.sizes = np.concatenate(sizes)
+        tokens, self.sizes = tokens_of(texts)
         self.doc = np.repeat(np.arange(len(texts)), self.sizes)
-        words, word = np.unique(np.concatenate([*tokens, [END]]), return_inverse=True)
+        words, word = np.unique(np.append(tokens, END), return_inverse=True)
         end, word = int(word[-1]), word[:-1].astype(np.int64)
         nothing = np.zeros(0, dtype=np.int64)
         self.grams = [(words, nothing, nothing, word)]
@@ -74,7 +84,7 @@ class Block:
             ends = np.full(len(word), -1, dtype=np.int64)
             ends[known] = n
             above, last = pairs // len(words), pairs % len(words)
-            hashes = mix(hashes[above] * np.uint64(0x9E3779B97F4A7C15) + words[last] + np.uint64(k)) >> np.uint64(64 - GRAM_BITS)
+            hashes = gram_hashes(hashes[above], words[last], k)
             self.grams.append((hashes, above, last, ends))
             context = np.append(-1, ends[:-1])
             context[starts] = -1
@@ -86,12 +96,22 @@ class Block:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers as bytes, all lowest bytes first: small numbers then compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers as bytes, all lowest bytes first and no more of them than the largest needs,
+    with frequent bytes coded in few bits."""
+    width = (int(numbers.astype("<u8").max(initial=0)).bit_length() + 7) // 8
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(numbers).to_bytes(4, "little") + coder.compress(planes) + coder.flush()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    out = np.zeros((int.from_bytes(data[1:5], "little"), 8), dtype=np.uint8)
+    out[:, : data[0]] = np.frombuffer(zlib.decompress(data[5:]), dtype=np.uint8).reshape(data[0], -1 if data[0] else len(out)).T
+    return out.view("<i8").ravel()
+
+
+def packed_size(data: bytes) -> int:
+    return int.from_bytes(data[1:5], "little")
 
 
 def added(hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,6 +129,17 @@ def hashes_of(parts: pd.Series) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=np.uint64), *(np.cumsum(unpacked(p).view(np.uint64)) for p in parts)])
 
 
+def listed(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Hashes that repeat, as their distinct values and the place of each among them."""
+    found, place = np.unique(values, return_inverse=True)
+    return gaps(found), packed(place)
+
+
+def listed_values(found: pd.Series, places: pd.Series) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(
+        np.cumsum(unpacked(f).view(np.uint64))[unpacked(p)] for f, p in zip(found, places, strict=True))])
+
+
 def numbers_of(parts: pd.Series) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=np.int64), *map(unpacked, parts)])
 
@@ -118,13 +149,46 @@ def numbers_of(parts: pd.Series) -> np.ndarray:
 MARK_BITS = 26
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+
+
+def marks_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(GRAM_BITS - MARK_BITS)).astype(np.int64)
+
+
 def bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of hashes by bucket and size, and where each bucket begins."""
-    bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+    bucket = bucket_of(hashes, buckets)
     order = np.lexsort((hashes, bucket))
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
+def marked_grams(texts: list[str | None], learn: np.ndarray, order: int, buckets: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Per level and bucket the distinct marks of all n-grams, ascending. Their lowest two bits
+    say whether the learned texts have none, one or more with that mark."""
+    words, sizes = tokens_of(texts)
+    learned = np.repeat(learn, sizes).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    context = np.append(END, words[:-1])
+    context[starts] = END
+    known = np.ones(len(words), dtype=bool)
+    for k in range(1, order):
+        hashes = gram_hashes(context, words, k)
+        found = hashes[known]
+        marked = np.sort(((bucket_of(found, buckets) << MARK_BITS | marks_of(found)) << 1) | learned[known])
+        first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+        if len(first):
+            distinct, times = marked[first] >> 1, np.add.reduceat(marked & 1, first)
+            ends = np.searchsorted(distinct >> MARK_BITS, np.arange(buckets + 1))
+            distinct = 4 * (distinct & ((1 << MARK_BITS) - 1)) + np.minimum(times, 2)
+            for b in np.flatnonzero(np.diff(ends)):
+                yield k, b, distinct[ends[b] : ends[b + 1]]
+        # A text's first n-gram of the next length ends one token later.
+        context, known = np.append(END, hashes[:-1]), np.append(False, known[:-1])
+        known[starts] = False
+
+
 class Level:
     """One level of the trie: the words after each context, with quantised logarithms."""
 
@@ -199,16 +263,8 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     def mark(group: pd.DataFrame) -> pd.DataFrame:
-        block, rows = Block(list(group["text"]), order), []
-        for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
-            if k:
-                sort, ends = bucket_order(block.grams[k][0], buckets)
-                marks = (block.grams[k][0][sort] >> np.uint64(GRAM_BITS - MARK_BITS)).astype(np.int64)
-                # The lowest two bits say whether the block itself has none, one or more.
-                marked = 4 * marks + np.minimum(counts[sort], 2).astype(np.int64)
-                for b in np.flatnonzero(np.diff(ends)):
-                    part = np.sort(marked[ends[b] : ends[b + 1]])
-                    rows.append((group["block"].iat[0], b, k, packed(np.diff(part, prepend=0))))
+        rows = [(group["block"].iat[0], b, k, packed(np.diff(marked, prepend=0)))
+                for k, b, marked in marked_grams(list(group["text"]), group["learn"].to_numpy(), order, buckets)]
         return pd.DataFrame(rows, columns=["block", "bucket", "level", "marks"])
 
     def find_repeated(group: pd.DataFrame) -> pd.DataFrame:
@@ -229,7 +285,8 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         for b in np.flatnonzero(np.diff(ends)) if level else range(buckets):
             part = sort[ends[b] : ends[b + 1]]
             if level:
-                part = part[np.unpackbits(np.frombuffer(flags.get(b, b"\0" * len(part)), dtype=np.uint8), count=len(part)).astype(bool)]
+                mark = np.cumsum(np.diff(marks_of(hashes[part]), prepend=-1) > 0) - 1
+                part = part[np.unpackbits(np.frombuffer(flags.get(b, b"\0" * len(part)), dtype=np.uint8))[mark].astype(bool)]
             if len(part) or not level:
                 yield b, part
 
@@ -241,16 +298,16 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
             asked_for = wanted[wanted["level"] == k]
             flags = dict(zip(asked_for["bucket"], asked_for["wanted"], strict=True))
             for b, part in wanted_grams(hashes, k, asked_for):
-                rows.append((group["block"].iat[0], b, k, gaps(hashes[part]), packed(contexts[part]) if k else b"",
+                rows.append((group["block"].iat[0], b, k, gaps(hashes[part]), *(listed(contexts[part]) if k else (b"", b"")),
                              packed(counts[part]), flags.get(b)))
-        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "counts", "wanted"])
+        return pd.DataFrame(rows, columns=["block", "bucket", "level", "hashes", "contexts", "context", "counts", "wanted"])
 
     def discount(group: pd.DataFrame) -> pd.DataFrame:
         level, rows = group["level"].iat[0], []
         if level:
             _, first, _, sums = added(hashes_of(group["hashes"]), numbers_of(group["counts"]))
             twice = sums > 1
-            contexts, _, _, less = added(numbers_of(group["contexts"]).view(np.uint64)[first[twice]], sums[twice] - 1)
+            contexts, _, _, less = added(listed_values(group["contexts"], group["context"])[first[twice]], sums[twice] - 1)
             sort, ends = bucket_order(contexts, buckets)
             parts = [(b, sort[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
             rows = [(b, level - 1, gaps(contexts[part]), packed(less[part])) for b, part in parts]
@@ -260,7 +317,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
         found, _, place, sums = added(hashes_of(group["hashes"]), numbers_of(group["counts"]))
         below = np.bincount(np.searchsorted(found, hashes_of(followers["contexts"])), numbers_of(followers["less"]),
                             len(found)).astype(np.int64)
-        ends = np.cumsum([0, *(len(h) // 8 for h in group["hashes"])])  # packed numbers take 8 bytes each
+        ends = np.cumsum([0, *map(packed_size, group["hashes"])])
         parts = [place[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         return group[["block", "bucket", "level", "wanted"]].assign(
             sums=[packed(sums[p]) for p in parts], below=[packed(below[p]) for p in parts],
@@ -282,7 +339,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
     wanted = dealt.groupBy("block").applyInPandas(mark, "block long, bucket long, level int, marks binary").groupBy(
         "bucket", "level").applyInPandas(find_repeated, "block long, bucket long, level int, wanted binary")
     asked = dealt.groupBy("block").cogroup(wanted.groupBy("block")).applyInPandas(
-        count, "block long, bucket long, level int, hashes binary, contexts binary, counts binary, wanted binary").groupBy(
+        count, "block long, bucket long, level int, hashes binary, contexts binary, context binary, counts binary, wanted binary").groupBy(
         "bucket", "level")
     followers = asked.applyInPandas(discount, "bucket long, level int, contexts binary, less binary")
     answers = asked.cogroup(followers.groupBy("bucket", "level")).applyInPandas(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from edusignal.llm import cutting_stock
 from edusignal.llm.jaccard_join import drop_copies, join_documents
 from edusignal.llm.length_histogram import length_histogram
-from edusignal.llm.ngram_model import score_documents
+from edusignal.llm.ngram_model import packed, score_documents, unpacked
 from edusignal.llm.packing import pack
 from edusignal.llm.quality import score_quality
 from edusignal.llm.source_mix import apply_mix, hand_out, mix_sources
@@ -342,3 +342,10 @@ def test_empty_tables_give_empty_results(spark):
     results = [join_documents(docs), drop_copies(docs), pack(docs), length_histogram(docs), mix_sources(docs), apply_mix(docs),
                score_documents(docs.withColumn("learn", F.lit(True))), score_quality(docs, labels), score_toxicity(docs, labels)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_packed_numbers_take_little_more_than_their_bits():
+    steps = np.random.default_rng(5).geometric(1 / 40, 100_000)
+    assert len(packed(steps)) < 0.95 * len(steps)
+    for numbers in (steps, steps[:0], np.zeros(3, dtype=np.int64), np.array([2**62, 0, 1])):
+        assert np.array_equal(unpacked(packed(numbers)), numbers)
