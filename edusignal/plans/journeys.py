@@ -2,7 +2,8 @@
 monthly snapshots, cohorts, and what to offer next.
 
 Events and orders are reduced to one row per student and day, month or instant before
-anything is joined or ordered by student, so no task holds a very active student's rows.
+anything is joined or ordered by student, so no task holds a very active student's rows. Only
+the activity around purchases orders single events, within blocks of 30 days.
 """
 
 from __future__ import annotations
