@@ -1,8 +1,8 @@
 """Score documents with an n-gram language model learned from the corpus.
 
-Documents are dealt into blocks. An n-gram that the learned texts hold only once changes no
+Documents are dealt into blocks, their texts compressed on the way. An n-gram that the learned texts hold only once changes no
 score, and most are of that kind. So a block first sends short marks of its n-grams, about
-two bytes each, to buckets by hash, and learns which ones may stand twice. Only those it
+two bytes each, to buckets by ranges of hashes, and learns which ones may stand twice. Only those it
 sends in full, with their counts; a bucket adds the counts of all blocks and returns to each
 the totals it asked for. With them a block builds the part of the model that its own documents need: a
 trie whose levels hold, for every context, the words that follow it, as Elias-Fano coded
@@ -23,8 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from edusignal.llm.elias_fano import EliasFano, mapped
 from edusignal.llm.labelled import id_remainder
@@ -144,24 +146,45 @@ def numbers_of(parts: pd.Series) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=np.int64), *map(unpacked, parts)])
 
 
-# Bits of an n-gram's mark. Two different ones in one bucket that share it are merely sent in
-# full for nothing.
+# An n-gram's mark is the upper part of its hash: about so many bits beyond those that tell
+# the bucket. Two different ones that share it are merely sent in full for nothing.
 MARK_BITS = 26
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+def mark_bits(buckets: int) -> int:
+    return min(GRAM_BITS, MARK_BITS + round(math.log2(buckets)))
 
 
-def marks_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(GRAM_BITS - MARK_BITS)).astype(np.int64)
+def marks_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(GRAM_BITS - mark_bits(buckets))).astype(np.int64)
 
 
-def bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of hashes by bucket and size, and where each bucket begins."""
-    bucket = bucket_of(hashes, buckets)
-    order = np.lexsort((hashes, bucket))
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+def bucket_marks(buckets: int) -> np.ndarray:
+    """The first mark of each bucket, and the end of the last one."""
+    return (np.arange(buckets + 1) << mark_bits(buckets)) // buckets
+
+
+def bucket_order(hashes: np.ndarray, buckets: int, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending order of hashes, and where each bucket begins. A bucket holds a range of
+    hashes, so the steps between those that a block sends it are small."""
+    order = np.argsort(hashes)
+    edges = bucket_marks(buckets) << ((GRAM_BITS if level else WORD_BITS) - mark_bits(buckets))
+    return order, np.searchsorted(hashes, edges.astype(np.uint64), sorter=order)
+
+
+@F.pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Texts as their size in bytes and those bytes in Zstandard form."""
+    codec = pa.Codec("zstd", compression_level=1)
+    parts = (None if t is None else t.encode("utf-8", "replace") for t in texts)
+    return pd.Series([None if p is None else len(p).to_bytes(8, "little") + codec.compress(p, asbytes=True) for p in parts],
+                     dtype=object)
+
+
+def texts_of(parts: pd.Series) -> list[str | None]:
+    codec = pa.Codec("zstd")
+    return [None if p is None else codec.decompress(p[8:], int.from_bytes(p[:8], "little"), asbytes=True).decode()
+            for p in parts]
 
 
 def marked_grams(texts: list[str | None], learn: np.ndarray, order: int, buckets: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -175,13 +198,12 @@ def marked_grams(texts: list[str | None], learn: np.ndarray, order: int, buckets
     known = np.ones(len(words), dtype=bool)
     for k in range(1, order):
         hashes = gram_hashes(context, words, k)
-        found = hashes[known]
-        marked = np.sort(((bucket_of(found, buckets) << MARK_BITS | marks_of(found)) << 1) | learned[known])
+        marked = np.sort((marks_of(hashes[known], buckets) << 1) | learned[known])
         first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
         if len(first):
             distinct, times = marked[first] >> 1, np.add.reduceat(marked & 1, first)
-            ends = np.searchsorted(distinct >> MARK_BITS, np.arange(buckets + 1))
-            distinct = 4 * (distinct & ((1 << MARK_BITS) - 1)) + np.minimum(times, 2)
+            ends = np.searchsorted(distinct, bucket_marks(buckets))
+            distinct = 4 * distinct + np.minimum(times, 2)
             for b in np.flatnonzero(np.diff(ends)):
                 yield k, b, distinct[ends[b] : ends[b + 1]]
         # A text's first n-gram of the next length ends one token later.
@@ -260,11 +282,11 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
     blocks, buckets = (max(1, math.ceil(total / n)) for n in (block_characters, 2 * block_characters))
     dealt = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
                         F.coalesce(F.col(learn), F.lit(False)).alias("learn")).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).withColumn("text", compressed("text"))
 
     def mark(group: pd.DataFrame) -> pd.DataFrame:
         rows = [(group["block"].iat[0], b, k, packed(np.diff(marked, prepend=0)))
-                for k, b, marked in marked_grams(list(group["text"]), group["learn"].to_numpy(), order, buckets)]
+                for k, b, marked in marked_grams(texts_of(group["text"]), group["learn"].to_numpy(), order, buckets)]
         return pd.DataFrame(rows, columns=["block", "bucket", "level", "marks"])
 
     def find_repeated(group: pd.DataFrame) -> pd.DataFrame:
@@ -279,19 +301,19 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
     def wanted_grams(hashes: np.ndarray, level: int, wanted: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         """Per bucket the places of the n-grams that are sent in full: all words, and of the
         longer ones those that may repeat."""
-        sort, ends = bucket_order(hashes, buckets)
+        sort, ends = bucket_order(hashes, buckets, level)
         flags = dict(zip(wanted["bucket"], wanted["wanted"], strict=True))
         # Every bucket of words is asked, since all of them count towards the corpus.
         for b in np.flatnonzero(np.diff(ends)) if level else range(buckets):
             part = sort[ends[b] : ends[b + 1]]
             if level:
-                mark = np.cumsum(np.diff(marks_of(hashes[part]), prepend=-1) > 0) - 1
+                mark = np.cumsum(np.diff(marks_of(hashes[part], buckets), prepend=-1) > 0) - 1
                 part = part[np.unpackbits(np.frombuffer(flags.get(b, b"\0" * len(part)), dtype=np.uint8))[mark].astype(bool)]
             if len(part) or not level:
                 yield b, part
 
     def count(group: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        block, rows = Block(list(group["text"]), order), []
+        block, rows = Block(texts_of(group["text"]), order), []
         for k, counts in enumerate(block.counts(group["learn"].to_numpy())):
             hashes, above, *_ = block.grams[k]
             contexts = block.grams[k - 1][0][above] if k else hashes[:0]
@@ -308,7 +330,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
             _, first, _, sums = added(hashes_of(group["hashes"]), numbers_of(group["counts"]))
             twice = sums > 1
             contexts, _, _, less = added(listed_values(group["contexts"], group["context"])[first[twice]], sums[twice] - 1)
-            sort, ends = bucket_order(contexts, buckets)
+            sort, ends = bucket_order(contexts, buckets, level - 1)
             parts = [(b, sort[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
             rows = [(b, level - 1, gaps(contexts[part]), packed(less[part])) for b, part in parts]
         return pd.DataFrame(rows, columns=["bucket", "level", "contexts", "less"])
@@ -324,7 +346,7 @@ def score_documents(docs: DataFrame, learn: str = "learn", order: int = ORDER,
             tokens=int(sums.sum()), distinct=int((sums > 0).sum()))
 
     def score(group: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        block, totals = Block(list(group["text"]), order), []
+        block, totals = Block(texts_of(group["text"]), order), []
         for k, (hashes, *_) in enumerate(block.grams):
             level = sums[sums["level"] == k].sort_values("bucket")
             sent = np.concatenate([hashes[:0].astype(np.int64), *(part for _, part in wanted_grams(hashes, k, level))])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from edusignal.llm import cutting_stock
 from edusignal.llm.jaccard_join import drop_copies, join_documents
 from edusignal.llm.length_histogram import length_histogram
-from edusignal.llm.ngram_model import packed, score_documents, unpacked
+from edusignal.llm.ngram_model import bucket_order, compressed, gaps, packed, score_documents, texts_of, unpacked
 from edusignal.llm.packing import pack
 from edusignal.llm.quality import score_quality
 from edusignal.llm.source_mix import apply_mix, hand_out, mix_sources
@@ -232,6 +232,25 @@ def test_language_model_counts_n_grams_over_all_blocks(spark, odd_rows):
         assert got == pytest.approx(dict(want), rel=1e-3, abs=1e-3)
 
 
+def test_language_model_sends_n_grams_in_as_few_bytes_to_many_buckets():
+    hashes = np.random.default_rng(3).integers(0, 1 << 40, 200_000, dtype=np.uint64)
+    sizes = []
+    for buckets in (1, 100):
+        order, ends = bucket_order(hashes, buckets, 1)
+        parts = [hashes[order[a:b]] for a, b in zip(ends, ends[1:], strict=False)]
+        assert np.array_equal(np.concatenate(parts), np.sort(hashes))
+        sizes.append(sum(len(gaps(part)) for part in parts))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+def test_language_model_sends_texts_compressed_and_whole(spark):
+    texts = [None, "", "a\x00b \u0e01\U0001f600\n", "the same few words again " * 200]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", compressed("text").alias("sent"))
+    sent = rows.orderBy("i").toPandas()["sent"]
+    assert texts_of(sent) == texts
+    assert len(sent[3]) < 200
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 200)) if i % 9 else None, "en", rng.choice(["a", "b", "b", "b", "b", None])) for i in range(300)]
